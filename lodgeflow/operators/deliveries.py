@@ -166,22 +166,34 @@ def apply_deliveries(spec: TableLoad, candidates: DataFrame,
 
     history = None
     if spec.keep_history:
-        kept.select("feed_date", *[F.col("_lo")[c].alias(c) for c in spec.columns]) \
-            .write.parquet(f"{location}/_history")
-        history = spark.read.parquet(f"{location}/_history")
-    quarantine.write.parquet(f"{location}/_quarantine")
-    unresolved.write.parquet(f"{location}/_unresolved")
+        history = write_read(
+            kept.select("feed_date", *[F.col("_lo")[c].alias(c) for c in spec.columns]),
+            f"{location}/_history")
+    # Quarantined and unresolved rows are one side output, written in one pass.
+    rejected = write_read(
+        quarantine.withColumn("missing_column", F.lit(None).cast("string")).unionByName(
+            unresolved.select("table_name", "feed_date", "code",
+                              F.lit("unresolved").alias("reason"),
+                              F.lit(None).cast("string").alias("rule"), "missing_column")),
+        f"{location}/_rejected")
     table, fresh, changes = _merge(spec, latest, previous, location)
     rows.unpersist()
     batches.unpersist()
     return LoadOutcome(
         table=table, fresh=fresh,
-        quarantine=spark.read.parquet(f"{location}/_quarantine"),
-        unresolved=spark.read.parquet(f"{location}/_unresolved"),
+        quarantine=rejected.filter(F.col("reason") != "unresolved").drop("missing_column"),
+        unresolved=rejected.filter(F.col("reason") == "unresolved").select(
+            "table_name", "feed_date", "code", "missing_column"),
         changes=changes, code=spec.code, incremental=previous is not None,
         history=history)
 
 
+def write_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return a frame reading it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, location: str):
     """Upsert the latest rows into the previous table and give new codes ids."""
     spark = latest.sparkSession
@@ -191,16 +203,14 @@ def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, locat
         fresh = latest.select(*values, F.col("_first").alias("_loaded_on"))
         numbered = assign_surrogate_keys(fresh, spec.id_column, ["_loaded_on", spec.code],
                                          0, f"{location}/_fresh")
-        numbered.select(*columns).write.parquet(f"{location}/table")
-        table = spark.read.parquet(f"{location}/table")
-        fresh = spark.read.parquet(f"{location}/_fresh").select(spec.code, "_loaded_on")
+        table = write_read(numbered.select(*columns), f"{location}/table")
+        fresh = numbered.select(spec.code, "_loaded_on")
         changes = fresh.select(F.col(spec.code).alias("code"), F.lit("inserted").alias("change"))
         return table, fresh, changes
 
     old = previous.select(spec.id_column, spec.code, F.struct(*spec.columns).alias("_old"))
     joined = old.join(latest, spec.code, "full_outer")
-    joined.write.parquet(f"{location}/_merge")
-    joined = spark.read.parquet(f"{location}/_merge")
+    joined = write_read(joined, f"{location}/_merge")
     present = F.col("_first").isNotNull()   # the batch carries this code
     chosen = F.when(present, F.col("_row")).otherwise(F.col("_old"))
     existing = joined.filter(F.col(spec.id_column).isNotNull()).select(
@@ -210,9 +220,8 @@ def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, locat
         *values, F.col("_first").alias("_loaded_on"))
     numbered = assign_surrogate_keys(fresh, spec.id_column, ["_loaded_on", spec.code],
                                      start, f"{location}/_fresh")
-    existing.unionByName(numbered.select(*columns)).write.parquet(f"{location}/table")
-    table = spark.read.parquet(f"{location}/table")
-    fresh = spark.read.parquet(f"{location}/_fresh").select(spec.code, "_loaded_on")
+    table = write_read(existing.unionByName(numbered.select(*columns)), f"{location}/table")
+    fresh = numbered.select(spec.code, "_loaded_on")
 
     changed = null_safe_differs(
         [F.col("_old")[c] for c in spec.columns], [F.col("_row")[c] for c in spec.columns])

@@ -32,12 +32,12 @@ def assign_surrogate_keys(df: DataFrame, id_column: str, order_by: list[str | Co
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(parts, *order_by)
-       .sortWithinPartitions(*order_by)
-       .withColumn("_part", F.spark_partition_id())
-       .withColumn("_pos", F.monotonically_increasing_id())
-       .write.mode("errorifexists").parquet(location))
-    ranked = spark.read.parquet(location)
+    ranked = (df.repartitionByRange(parts, *order_by)
+              .sortWithinPartitions(*order_by)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranked.write.mode("errorifexists").parquet(location)
+    ranked = spark.read.schema(ranked.schema).parquet(location)
     sizes = dict(ranked.groupBy("_part").count().collect())  # <= parts rows
     offsets, running = [], 0
     for part in range(max(sizes, default=-1) + 1):

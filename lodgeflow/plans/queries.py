@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
-from lodgeflow.plans import reports
+from lodgeflow.plans import audits, reports
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.operational import summary as operational_summary
 from lodgeflow.plans.pipeline import pipeline_for
@@ -130,3 +130,84 @@ def maintenance_cost(spark: SparkSession, folder: str) -> DataFrame:
 def room_features(spark: SparkSession, folder: str) -> DataFrame:
     w = _warehouse(spark, folder)
     return reports.room_features(w["dim_room"], w["bridge_room_feature"], w["dim_feature"])
+
+
+# --- audits ---------------------------------------------------------------------
+
+SYNC_CUTOFF = dt.date(2024, 1, 3)
+
+
+def _feeds(spark: SparkSession, folder: str):
+    return pipeline_for(spark, folder).feeds
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_not_null(_feeds(spark, folder))
+
+
+def check_row_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_row_rules(_feeds(spark, folder))
+
+
+def check_type_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_type_fit(_feeds(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_foreign_keys(_feeds(spark, folder))
+
+
+def check_batch_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_batch_keys(_feeds(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.check_unique(pipeline_for(spark, folder).operational().tables)
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.validation_report(_feeds(spark, folder))
+
+
+def dedupe_feed_resends(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.dedupe_feed_resends(_feeds(spark, folder))
+
+
+def late_delivery_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_delivery_rows(_feeds(spark, folder)["housing_events"])
+
+
+def route_events(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.route_events(_feeds(spark, folder)["housing_events"])
+
+
+def sync_maintenance_requests(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline_for(spark, folder)
+    return audits.sync_maintenance_requests(
+        p.operational().table("maintenance_requests"), p.feeds["housing_events"], SYNC_CUTOFF)
+
+
+def feature_catalog_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline_for(spark, folder)
+    return audits.feature_catalog(p.operational().outcomes["rooms"].history,
+                                  p.feeds["room_feed"])
+
+
+def overbooked_room_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Room-months whose move-in beds exceed capacity; overflow marks those too
+    large to store in the fact."""
+    p = pipeline_for(spark, folder)
+    ops, w = p.operational(), _warehouse(spark, folder)
+    months = wh.occupancy_measures(wh.occupancy_room_months(
+        wh.current_rooms(w["dim_room"], ops.table("rooms")),
+        ops.table("room_assignments"), ops.table("payments")))
+    return months.filter(C("occupied_beds") > C("room_capacity")).select(
+        "date_key", "dorm_code", "room_code", "occupied_beds", "room_capacity",
+        (C("occupancy_rate") >= wh.RATE_LIMIT).alias("overflow"))
+
+
+def approx_current_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    ops = pipeline_for(spark, folder).operational()
+    return reports.approx_current_occupancy(
+        ops.table("rooms"), ops.table("dormitories"), ops.table("room_assignments"),
+        CURRENT_OCCUPANCY_DATE)

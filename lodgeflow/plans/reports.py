@@ -161,3 +161,27 @@ def publish_views(fact_occupancy: DataFrame, fact_maintenance: DataFrame,
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
+
+
+def approx_current_occupancy(rooms: DataFrame, dormitories: DataFrame,
+                             assignments: DataFrame, as_of: dt.date,
+                             relative_error: float = 0.01) -> DataFrame:
+    """current_occupancy with mergeable sketches for the two distinct counts.
+
+    Rooms and active assignments are estimated with HyperLogLog++ sketches
+    (relative standard error ``relative_error``), which combine map-side and
+    never gather a group's values; total beds stay exact.
+    """
+    day = F.lit(as_of).cast("date")
+    active = assignments.filter((C("assigned_from") <= day) & (day <= C("assigned_to"))) \
+        .select("room_code", "assignment_code")
+    names = dormitories.select("dorm_code", "dorm_name")
+    pairs = (rooms.select("room_code", "dorm_code", "room_type_name", "capacity")
+             .join(names, "dorm_code", "inner")
+             .join(active, "room_code", "left"))
+    return (pairs.groupBy("dorm_name", "room_type_name")
+            .agg(F.approx_count_distinct("room_code", relative_error).cast("double")
+                 .alias("rooms_estimate"),
+                 F.approx_count_distinct("assignment_code", relative_error).cast("double")
+                 .alias("active_estimate"),
+                 F.sum("capacity").cast("long").alias("total_beds")))
