@@ -74,7 +74,7 @@ def delete_missing(target: DataFrame, snapshot: DataFrame, keys: list[str]) -> D
 
     An empty snapshot deletes everything.
     """
-    return target.join(snapshot.select(*keys), keys, "left_semi")
+    return target.join(snapshot.select(*keys), keys, "left_semi").select(*target.columns)
 
 
 def scd2_apply(dim: DataFrame, source: DataFrame, key: str, tracked: list[str],
