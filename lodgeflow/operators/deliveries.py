@@ -32,7 +32,7 @@ from lodgeflow.functions import null_safe_differs
 from lodgeflow.operators.keys import assign_surrogate_keys
 
 # Codes already present in a previous state count as loaded before any delivery.
-ALWAYS_LOADED = dt.date(1, 1, 1)
+ALWAYS_LOADED = dt.date(1900, 1, 1)
 
 
 @dataclass(frozen=True)

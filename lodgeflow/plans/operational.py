@@ -133,7 +133,7 @@ def maintenance_rows(events: DataFrame) -> DataFrame:
 
 def candidates(table: str, feeds: dict[str, DataFrame]) -> DataFrame:
     """The feed rows that one table's batches are built from, renamed to its columns."""
-    events = feeds["housing_events"]
+    events = feeds.get("housing_events")
     if table == "students":
         return feeds["student_feed"]
     if table == "dormitories":

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
-from lodgeflow.plans import audits, reports
+from lodgeflow.plans import audits, incremental, reports
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.operational import summary as operational_summary
 from lodgeflow.plans.pipeline import pipeline_for
+from lodgeflow.session import scratch_location
 
 C = F.col
 
@@ -211,3 +212,50 @@ def approx_current_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_current_occupancy(
         ops.table("rooms"), ops.table("dormitories"), ops.table("room_assignments"),
         CURRENT_OCCUPANCY_DATE)
+
+
+# --- incremental runs ---------------------------------------------------------
+
+SINGLE_DELIVERY = dt.date(2025, 6, 3)
+FIRST_RUN_CUTOFF = dt.date(2021, 12, 3)
+SAME_DAY_CUTOFFS = [dt.date(2020, 1, 3), dt.date(2022, 1, 3), dt.date(2024, 1, 3)]
+SAME_DAY_RUN = dt.date(2024, 4, 1)
+
+
+def load_single_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserted, changed and untouched-but-seen codes when one delivery is applied."""
+    return incremental.apply_single_delivery(
+        _feeds(spark, folder), SINGLE_DELIVERY, scratch_location(spark, "single-delivery"))
+
+
+def stable_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Student ids after a first run and after continuing it: they never change."""
+    return incremental.id_stability(_feeds(spark, folder)["student_feed"], FIRST_RUN_CUTOFF,
+                                    scratch_location(spark, "stable-ids"))
+
+
+def scd2_same_day_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Room versioning applied three times on one run date."""
+    outcomes = pipeline_for(spark, folder).operational().outcomes
+    return incremental.same_day_versions(
+        outcomes["rooms"].history, outcomes["dormitories"].history, SAME_DAY_CUTOFFS,
+        SAME_DAY_RUN, scratch_location(spark, "same-day"))
+
+
+def refresh_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Room versions opened and closed by the refresh after one delivery."""
+    p = pipeline_for(spark, folder)
+    outcomes = p.operational().outcomes
+    before = incremental.previous_delivery(p.feeds, SINGLE_DELIVERY)
+    return incremental.refresh_changes(
+        outcomes["rooms"].history, outcomes["dormitories"].history, SINGLE_DELIVERY, before,
+        scratch_location(spark, "refresh-after"))
+
+
+def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, refresh and publish: row count of every written table."""
+    p = pipeline_for(spark, folder)
+    ops, w = p.operational(), _warehouse(spark, folder)
+    reports.publish_views(w["fact_occupancy"], w["fact_maintenance"], w["dim_dormitory"])
+    counts = operational_summary(ops).select("table_name", "row_count")
+    return counts.unionByName(wh.summary(w))
