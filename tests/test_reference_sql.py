@@ -39,3 +39,18 @@ def test_ordered_reports_come_sorted(spark):
     assert cost == sorted(cost, reverse=True)
     busy = [r.requests_count for r in queries.maintenance_completion(spark, folder).collect()]
     assert busy == sorted(busy, reverse=True)
+
+
+def test_approximate_occupancy_is_within_five_percent(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    exact = {(r.dorm_name, r.room_type_name): r
+             for r in queries.current_occupancy(spark, folder).collect()}
+    approx = queries.approx_current_occupancy(spark, folder).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.dorm_name, r.room_type_name)]
+        for est, true in [(r.rooms_estimate, e.rooms_count), (r.active_estimate,
+                                                             e.active_assignments)]:
+            assert abs(est - true) <= 0.05 * true
+            assert (est == 0) == (true == 0)
+        assert r.total_beds == e.total_beds
