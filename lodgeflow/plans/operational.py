@@ -10,6 +10,7 @@ read it, which keeps plans short and survives lost executors.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -194,6 +195,13 @@ class OperationalLoad:
         return out.withColumnRenamed("code", "record_code")
 
 
+# Load order: each level's parents are all in earlier levels.
+LOAD_LEVELS = [["students", "dormitories", "room_types"],
+               ["rooms", "staff", "applications"],
+               ["room_assignments", "maintenance_requests"],
+               ["payments"]]
+
+
 def select_deliveries(feeds: dict[str, DataFrame], after: dt.date | None = None,
                       through: dt.date | None = None) -> dict[str, DataFrame]:
     """Restrict every feed to deliveries in (after, through]; pushed to the scan."""
@@ -218,13 +226,19 @@ def load_operational(feeds: dict[str, DataFrame], location: str,
     specs = table_specs()
     outcomes: dict[str, LoadOutcome] = {}
     loaded: dict[str, DataFrame] = {}
-    for name in schemas.OPERATIONAL_ORDER:
-        spec = specs[name]
+
+    def run(name: str) -> LoadOutcome:
         prior = previous[name] if previous is not None else None
-        outcome = apply_deliveries(spec, candidates(name, feeds), loaded, prior,
-                                   f"{location}/{name}")
-        outcomes[name] = outcome
-        loaded[name] = outcome.loaded()
+        return apply_deliveries(specs[name], candidates(name, feeds), loaded, prior,
+                                f"{location}/{name}")
+
+    # Tables whose parents are all loaded run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(len(level) for level in LOAD_LEVELS)) as pool:
+        for level in LOAD_LEVELS:
+            for name, outcome in zip(level, pool.map(run, level)):
+                outcomes[name] = outcome
+                loaded[name] = outcome.loaded()
+    outcomes = {name: outcomes[name] for name in schemas.OPERATIONAL_ORDER}
     return OperationalLoad(outcomes)
 
 
