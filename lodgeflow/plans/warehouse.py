@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -253,24 +254,34 @@ def refresh_warehouse(operational: dict[str, DataFrame], as_of: dt.date, locatio
         written[name] = spark.read.parquet(f"{location}/{name}")
         return written[name]
 
-    write("dim_date", build_dim_date(prev["dim_date"], ops["applications"],
-                                     ops["room_assignments"], ops["maintenance_requests"]))
-    write("dim_dormitory", build_dim_dormitory(prev["dim_dormitory"], ops["dormitories"],
-                                               f"{location}/_keys/dim_dormitory"))
-    write("dim_staff", build_dim_staff(prev["dim_staff"], ops["staff"],
-                                       f"{location}/_keys/dim_staff"))
-    dim_room = write("dim_room", build_dim_room(prev["dim_room"], ops["rooms"],
-                                                ops["dormitories"], as_of,
-                                                f"{location}/_keys/dim_room"))
-    dim_feature = write("dim_feature", build_dim_feature(
-        prev["dim_feature"], ops["rooms"], f"{location}/_keys/dim_feature", list_for))
+    dimensions = {
+        "dim_date": lambda: build_dim_date(prev["dim_date"], ops["applications"],
+                                           ops["room_assignments"], ops["maintenance_requests"]),
+        "dim_dormitory": lambda: build_dim_dormitory(prev["dim_dormitory"], ops["dormitories"],
+                                                     f"{location}/_keys/dim_dormitory"),
+        "dim_staff": lambda: build_dim_staff(prev["dim_staff"], ops["staff"],
+                                             f"{location}/_keys/dim_staff"),
+        "dim_room": lambda: build_dim_room(prev["dim_room"], ops["rooms"], ops["dormitories"],
+                                           as_of, f"{location}/_keys/dim_room"),
+        "dim_feature": lambda: build_dim_feature(prev["dim_feature"], ops["rooms"],
+                                                 f"{location}/_keys/dim_feature", list_for),
+    }
+    # The dimensions are independent of each other: build them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        list(pool.map(lambda name: write(name, dimensions[name]()), dimensions))
+    dim_room, dim_feature = written["dim_room"], written["dim_feature"]
     fact, overflow = build_fact_occupancy(dim_room, ops["rooms"], ops["room_assignments"],
                                           ops["payments"])
-    write("fact_occupancy", fact)
-    overflow.write.parquet(f"{location}/_quarantine/fact_occupancy")
-    write("fact_maintenance", build_fact_maintenance(dim_room, ops["rooms"],
-                                                     ops["maintenance_requests"]))
-    write("bridge_room_feature", build_bridge(dim_room, dim_feature, bridge_codes))
+    facts = {
+        "fact_occupancy": lambda: write("fact_occupancy", fact),
+        "overflow": lambda: overflow.write.parquet(f"{location}/_quarantine/fact_occupancy"),
+        "fact_maintenance": lambda: write("fact_maintenance", build_fact_maintenance(
+            dim_room, ops["rooms"], ops["maintenance_requests"])),
+        "bridge_room_feature": lambda: write("bridge_room_feature",
+                                             build_bridge(dim_room, dim_feature, bridge_codes)),
+    }
+    with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+        list(pool.map(lambda name: facts[name](), facts))
     return Warehouse({t: written[t] for t in schemas.WAREHOUSE_ORDER},
                      spark.read.parquet(f"{location}/_quarantine/fact_occupancy"))
 
