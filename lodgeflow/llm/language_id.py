@@ -115,7 +115,7 @@ def fit_languages(documents: DataFrame, label: str = "lang", key: str = "doc_id"
         .select("_order", "text", F.col(label).alias("_label"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["_order", "text", "_label"]), *batches])
+        rows = pd.concat(list(batches) or [pd.DataFrame(columns=["_order", "text", "_label"])])
         rows = rows.sort_values(["_order", "text"])
         if len(rows):
             model = train(rows["text"].tolist(), rows["_label"].tolist())

@@ -84,7 +84,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
         .select("_order", "text", F.col(label).cast("int").alias("_label"), "_share")
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame(columns=["_order", "text", "_label", "_share"]), *batches])
+        rows = pd.concat(list(batches) or [pd.DataFrame(columns=["_order", "text", "_label", "_share"])])
         rows = rows.sort_values(["_order", "_label", "text"])
         if len(rows):
             weights = train([t if isinstance(t, str) else None for t in rows["text"]],
