@@ -33,9 +33,9 @@ from lodgeflow.llm.tokenizing import TextEncoder, read_vocabulary
 
 SEQUENCE = 2048
 END_ID = 1
-CLASS_WIDTH = 8
+CLASS_WIDTH = 16
 _CLASSES = SEQUENCE // CLASS_WIDTH
-_WORST_GAP = 8
+_WORST_GAP = 4
 _RANK_SHARDS = 64
 _MOST_PARTS = 12
 
@@ -93,7 +93,7 @@ def best_pattern(prices: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarr
     return float(best[-1]), pattern
 
 
-def solve_patterns(sizes: np.ndarray, demand: np.ndarray, excess: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
+def solve_patterns(sizes: np.ndarray, demand: np.ndarray, excess: float = 0.005) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and how often to use each, minimising the number of sequences.
 
     This is the revised simplex method over columns that are priced on demand.
