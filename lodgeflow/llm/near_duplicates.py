@@ -8,8 +8,10 @@ such draws put similar documents into common buckets.
 
 A bucket is never expanded into pairs.  Its members are compared with one
 leader: the member that meets most others over all its buckets, usually the
-text that the others were copied from.  Those unlike the leader go on to the
-next round with a leader of their own, until no bucket has two members left.
+text that the others were copied from.  Those unlike the leader are dealt to finer
+buckets, which ask for one more common band, and get new leaders there.  Similar
+texts share many bands, so they stay together while the others part, until no
+bucket has two members left.
 Members compare whole texts and link at a weighted Jaccard similarity of 0.8.
 Classes are the connected components of the links.
 
@@ -145,30 +147,34 @@ def _compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFra
 
 def near_duplicate_links(documents: DataFrame, nodes: DataFrame, rarity: np.ndarray) -> DataFrame | None:
     """Links (node, leader) between similar texts; ``nodes`` has each text's digest and bands."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "bands", F.posexplode("bands").alias("band", "bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("met")).filter("met > 1")
     members = members.join(shared, "bucket")
     reach = members.groupBy("node").agg(F.sum("met").alias("reach"))
-    open_members = written(members.join(reach, "node").select("bucket", "node", "reach"), "near-buckets")
-    if open_members.isEmpty():
+    members = written(members.join(reach, "node").select("bucket", "band", "node", "reach", "bands"), "near-buckets")
+    if members.isEmpty():
         return None
-    wanted = open_members.select("node").distinct()
+    wanted = members.select("node").distinct()
     texts = written(documents.filter(F.col("text").isNotNull())
                     .select(F.unhex(F.md5("text")).alias("node"), "doc_id", "text")
                     .join(wanted.join(nodes.select("node", "doc_id"), "node"), ["node", "doc_id"], "left_semi")
                     .dropDuplicates(["node"]).select("node", "text"), "near-texts")
-    links = None
-    while True:
-        leaders = open_members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top")) \
+    links, compared = None, None
+    while not members.isEmpty():
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top")) \
             .select("bucket", F.col("top.node").alias("leader"))
-        led = open_members.join(leaders, "bucket").filter("node <> leader")
-        found = written(_compared(led.select("node", "leader").distinct(), texts, rarity), "near-links")
+        led = members.join(leaders, "bucket").filter("node <> leader")
+        pairs = led.select("node", "leader").distinct()
+        pairs = written(pairs if compared is None else pairs.join(compared, ["node", "leader"], "left_anti"), "near-pairs")
+        found = written(_compared(pairs, texts, rarity), "near-links")
         links = found if links is None else links.unionByName(found)
-        left = led.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "reach")
-        crowded = left.groupBy("bucket").count().filter("count > 1").select("bucket")
-        open_members = written(left.join(crowded, "bucket"), "near-buckets")
-        if open_members.isEmpty():
-            return links
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        finer = (led.join(links, ["node", "leader"], "left_anti")
+                 .select("bucket", F.col("band").alias("last"), "node", "reach", "bands", F.posexplode("bands").alias("band", "key"))
+                 .filter("band > last").withColumn("bucket", F.xxhash64("bucket", "band", "key")).drop("last", "key"))
+        crowded = finer.groupBy("bucket").count().filter("count > 1").select("bucket")
+        members = written(finer.join(crowded, "bucket").select(members.columns), "near-buckets")
+    return links
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
