@@ -134,7 +134,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     judged = written(met.join(first, "whole").withColumn("repeats", F.col("again") | (F.col("doc_id") > F.col("first_id")))
                      .filter("repeats or mixed").select(*_KEY, "start", "windows", "repeats"), "repeated-judged")
     unsure = judged.filter("not repeats").groupBy(_KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
-    single = written(_single_windows(texts.dropDuplicates(_KEY).join(unsure, _KEY)), "repeated-single")
+    single = written(_single_windows(texts.join(unsure, _KEY)), "repeated-single")
     earliest = single.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     late = single.join(earliest, "window").filter(F.col("again") | (F.col("doc_id") > F.col("first_id")))
     return judged.filter("repeats").select(*_KEY, "start", "windows") \
