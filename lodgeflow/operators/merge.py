@@ -55,11 +55,15 @@ def insert_if_absent(target: DataFrame, source: DataFrame, keys: list[str],
                      id_column: str | None = None, location: str | None = None) -> DataFrame:
     """Add source rows whose key is absent from ``target``; existing rows never change.
 
-    Repeated source rows are tolerated (taken once).  With ``id_column`` new
-    rows are numbered after the target's maximum, in key order.
+    Of several source rows with one key, the smallest is taken, comparing the
+    other columns in order.  With ``id_column`` new rows are numbered after the
+    target's maximum, in key order.
     """
     columns = [c for c in source.columns if c != id_column]
-    fresh = source.select(*columns).distinct().join(target.select(*keys), keys, "left_anti")
+    values = [c for c in columns if c not in keys]
+    absent = source.select(*columns).distinct().join(target.select(*keys), keys, "left_anti")
+    fresh = absent.groupBy(*keys).agg(F.min(F.struct(*values)).alias("_row")).select(
+        *[F.col("_row")[c].alias(c) if c in values else F.col(c) for c in columns]) if values else absent
     if not id_column:
         return target.select(*columns).unionByName(fresh)
     if location is None:

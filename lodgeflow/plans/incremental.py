@@ -44,7 +44,6 @@ def apply_single_delivery(feeds: dict[str, DataFrame], delivery: dt.date,
                               f"{location}/before")
     only = {n: df.filter(C("feed_date") == F.lit(delivery)) for n, df in feeds.items()}
     after = load_operational(only, f"{location}/after", previous=before.tables)
-    spark = before.table("students").sparkSession
     parts = []
     for name in schemas.OPERATIONAL_ORDER:
         changes = after.outcomes[name].changes
@@ -56,7 +55,6 @@ def apply_single_delivery(feeds: dict[str, DataFrame], delivery: dt.date,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out
 
 
@@ -93,28 +91,29 @@ def same_day_versions(room_history: DataFrame, dorm_history: DataFrame,
     return dim
 
 
-def refresh_changes(room_history: DataFrame, dorm_history: DataFrame,
-                    delivery: dt.date, previous_run: dt.date | None, location: str) -> DataFrame:
-    """Room versions opened or closed by the refresh after ``delivery``.
+def refresh_after_delivery(feeds: dict[str, DataFrame], delivery: dt.date, location: str) -> DataFrame:
+    """Load one delivery, refresh the warehouse, and list the room versions that changed.
 
-    The previous dimension is the replay up to the delivery before; the
-    refresh then versions the rooms as loaded up to ``delivery``.
+    The previous warehouse has the room versions of a refresh after every earlier
+    delivery.  It is an input of the new one, so keys and history carry over, and it
+    stays readable.  Both are written under ``location``.
     """
-    spark = room_history.sparkSession
-    if previous_run is None:
-        before = wh.empty_table(spark, "dim_room")
-    else:
-        before = wh.replay_room_versions(room_history, dorm_history, f"{location}/_replay",
-                                         through=previous_run)
-    source = wh.room_versions_source(wh.rooms_as_of(room_history, delivery),
-                                     wh.dormitories_as_of(dorm_history, delivery))
-    after = scd2_apply(before, source, "room_code", wh.ROOM_TRACKED, delivery, "room_key",
-                       f"{location}/_keys")
-    after.write.parquet(f"{location}/dim_room")
-    after = spark.read.schema(after.schema).parquet(f"{location}/dim_room")
+    earlier = previous_delivery(feeds, delivery)
+    before = load_operational(select_deliveries(feeds, through=delivery - dt.timedelta(days=1)), f"{location}/before")
+    previous = None
+    if earlier is not None:
+        previous = dict(wh.refresh_warehouse(before.tables, earlier, f"{location}/warehouse-before").tables)
+        versions = wh.replay_room_versions(before.outcomes["rooms"].history, before.outcomes["dormitories"].history,
+                                           f"{location}/_replay", through=earlier)
+        versions.write.parquet(f"{location}/room-versions")
+        previous["dim_room"] = versions.sparkSession.read.schema(versions.schema).parquet(f"{location}/room-versions")
+    only = {n: df.filter(C("feed_date") == F.lit(delivery)) for n, df in feeds.items()}
+    loaded = load_operational(only, f"{location}/after", previous=before.tables)
+    after = wh.refresh_warehouse(loaded.tables, delivery, f"{location}/warehouse", previous)["dim_room"]
     opened = after.filter(C("is_current") & (C("effective_start_date") == F.lit(delivery)))
-    was_current = before.filter(C("is_current")).select("room_key")
+    changes = opened.select("room_code", "effective_start_date", F.lit("opened").alias("change"))
+    if previous is None:
+        return changes
+    was_current = previous["dim_room"].filter(C("is_current")).select("room_key")
     closed = after.filter(~C("is_current")).join(was_current, "room_key", "left_semi")
-    return (opened.select("room_code", "effective_start_date", F.lit("opened").alias("change"))
-            .unionByName(closed.select("room_code", "effective_start_date",
-                                       F.lit("closed").alias("change"))))
+    return changes.unionByName(closed.select("room_code", "effective_start_date", F.lit("closed").alias("change")))

@@ -140,8 +140,7 @@ def candidates(table: str, feeds: dict[str, DataFrame]) -> DataFrame:
     if table == "dormitories":
         return feeds["dorm_feed"]
     if table == "room_types":
-        # Each delivery yields its distinct (type name, capacity) pairs.
-        return feeds["room_feed"].select("feed_date", "room_type_name", "capacity").distinct()
+        return feeds["room_feed"].select("feed_date", "room_type_name", "capacity")
     if table == "rooms":
         return feeds["room_feed"]
     if table == "staff":

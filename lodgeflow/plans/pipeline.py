@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,14 @@ class Pipeline:
         self._replay: DataFrame | None = None
         self._lock = threading.Lock()
 
+    def _new_folder(self, label: str) -> str:
+        """A folder for one attempt, so that a failed one never blocks the next."""
+        return f"{self.workspace}/{label}-{uuid.uuid4().hex}"
+
     def operational(self) -> OperationalLoad:
         with self._lock:
             if self._operational is None:
-                self._operational = load_operational(self.feeds, f"{self.workspace}/operational")
+                self._operational = load_operational(self.feeds, self._new_folder("operational"))
             return self._operational
 
     def last_delivery(self) -> dt.date:
@@ -54,7 +59,7 @@ class Pipeline:
         with self._lock:
             if as_of not in self._warehouses:
                 self._warehouses[as_of] = wh.refresh_warehouse(
-                    ops.tables, as_of, f"{self.workspace}/warehouse-{as_of.isoformat()}")
+                    ops.tables, as_of, self._new_folder(f"warehouse-{as_of.isoformat()}"))
             return self._warehouses[as_of]
 
     def room_replay(self) -> DataFrame:
@@ -62,20 +67,24 @@ class Pipeline:
         ops = self.operational()
         with self._lock:
             if self._replay is None:
-                location = f"{self.workspace}/dim_room_replay"
+                location = self._new_folder("dim_room_replay")
                 self._replay = wh.replay_room_versions(
                     ops.outcomes["rooms"].history, ops.outcomes["dormitories"].history,
                     f"{location}/_keys")
             return self._replay
 
 
-_PIPELINES: dict[tuple[str, str], Pipeline] = {}
+_PIPELINES: dict[tuple[str, str, frozenset[str]], Pipeline] = {}
 _GUARD = threading.Lock()
 
 
 def pipeline_for(spark: SparkSession, folder: str) -> Pipeline:
-    """The session's pipeline over ``folder`` (created on first use)."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The session's pipeline over the files now in ``folder`` (created on first use).
+
+    Once files are added or replaced by others, a new pipeline reads them.
+    """
+    files = frozenset(f for feed in read_feeds(spark, folder).values() for f in feed.inputFiles())
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), files)
     with _GUARD:
         if key not in _PIPELINES:
             _PIPELINES[key] = Pipeline(spark, folder)

@@ -183,9 +183,13 @@ def route_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_maintenance_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the requests that the latest snapshot still holds as a new table."""
     p = pipeline_for(spark, folder)
-    return audits.sync_maintenance_requests(
+    kept = audits.sync_maintenance_requests(
         p.operational().table("maintenance_requests"), p.feeds["housing_events"], SYNC_CUTOFF)
+    location = scratch_location(spark, "maintenance-requests")
+    kept.write.parquet(location)
+    return spark.read.schema(kept.schema).parquet(location)
 
 
 def feature_catalog_from_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,12 +248,8 @@ def scd2_same_day_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Room versions opened and closed by the refresh after one delivery."""
-    p = pipeline_for(spark, folder)
-    outcomes = p.operational().outcomes
-    before = incremental.previous_delivery(p.feeds, SINGLE_DELIVERY)
-    return incremental.refresh_changes(
-        outcomes["rooms"].history, outcomes["dormitories"].history, SINGLE_DELIVERY, before,
-        scratch_location(spark, "refresh-after"))
+    return incremental.refresh_after_delivery(
+        pipeline_for(spark, folder).feeds, SINGLE_DELIVERY, scratch_location(spark, "refresh-after"))
 
 
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:

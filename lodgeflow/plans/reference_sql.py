@@ -82,7 +82,7 @@ OPERATIONAL_CTES = ",".join([
           "AND address IS NOT NULL AND district IS NOT NULL AND length(dorm_code) <= 20 "
           "AND length(dorm_name) <= 100 AND length(city) <= 80 AND length(address) <= 120 "
           "AND length(district) <= 80"),
-    _load("room_types", "SELECT DISTINCT feed_date, room_type_name, capacity FROM room_feed",
+    _load("room_types", "SELECT feed_date, room_type_name, capacity FROM room_feed",
           "room_type_name", ["room_type_name", "capacity"], [],
           "room_type_name IS NOT NULL AND capacity IS NOT NULL "
           "AND length(room_type_name) <= 50 AND capacity > 0"),

@@ -235,6 +235,41 @@ class Warehouse:
         return self.tables[name]
 
 
+# Unique codes of the tables that a refresh reads, and the codes that refer to them.
+REQUIRED_KEYS = {"dormitories": "dorm_code", "rooms": "room_code", "staff": "staff_code", "applications": "application_code",
+                 "room_assignments": "assignment_code", "payments": "payment_code", "maintenance_requests": "maintenance_code"}
+REQUIRED_REFERENCES = [("rooms", "dorm_code", "dormitories"), ("staff", "dorm_code", "dormitories"),
+                       ("room_assignments", "room_code", "rooms"), ("room_assignments", "staff_code", "staff"),
+                       ("payments", "assignment_code", "room_assignments"), ("maintenance_requests", "room_code", "rooms"),
+                       ("maintenance_requests", "staff_code", "staff")]
+
+
+class InvalidInput(ValueError):
+    """Tables that would give a wrong warehouse."""
+
+
+def check_refresh_input(operational: dict[str, DataFrame], dim_room: DataFrame) -> None:
+    """Raise ``InvalidInput`` unless keys, references and row rules hold.
+
+    ``dim_room`` is the previous room dimension: a room may have one current
+    version there.  References are counted per value before they are looked up.
+    """
+    def repeated(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).count().filter((C("count") > 1) | C(key).isNull())
+
+    checks = {f"{table}.{key} is null or repeated": repeated(operational[table], key) for table, key in REQUIRED_KEYS.items()}
+    checks |= {f"{table}.{column} is not in {parent}": operational[table].groupBy(column).count().join(
+        operational[parent].select(C(REQUIRED_KEYS[parent]).alias(column)), column, "left_anti")
+        for table, column, parent in REQUIRED_REFERENCES}
+    checks["rooms break a rule"] = operational["rooms"].filter(
+        ~F.coalesce((C("capacity") >= 1) & (C("monthly_price") >= 0), F.lit(False)))
+    checks["dim_room has several current versions of a room"] = repeated(dim_room.filter("is_current"), "room_code")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        broken = [name for name, bad in zip(checks, pool.map(lambda df: not df.isEmpty(), checks.values()), strict=True) if bad]
+    if broken:
+        raise InvalidInput("; ".join(broken))
+
+
 def refresh_warehouse(operational: dict[str, DataFrame], as_of: dt.date, location: str,
                       previous: dict[str, DataFrame] | None = None,
                       list_for: Callable[[Column], Column] = default_feature_list,
@@ -242,11 +277,13 @@ def refresh_warehouse(operational: dict[str, DataFrame], as_of: dt.date, locatio
     """Refresh the star schema from the operational tables and write it to ``location``.
 
     Dimensions are materialised first (facts read them); facts and the bridge
-    are rebuilt in full.  ``location`` must be a new folder.
+    are rebuilt in full.  ``location`` must be a new folder.  Nothing is written
+    if a key, reference or rule is broken; ``previous`` stays as it is.
     """
     spark = operational["rooms"].sparkSession
     prev = previous or {t: empty_table(spark, t) for t in schemas.WAREHOUSE_ORDER}
     ops = operational
+    check_refresh_input(ops, prev["dim_room"])
     written: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:

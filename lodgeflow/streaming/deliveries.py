@@ -3,25 +3,27 @@
 A landing folder receives each delivery as Parquet, one folder per feed
 partitioned by ``feed_date``, and then a small marker file in ``_ready``
 naming the delivery date once all five feeds are complete.  The stream reads
-the markers; each micro-batch applies every complete delivery up to the
-newest marker through ``OperationalStore`` (set-based, one commit per batch).
-
-Exactly once: the stream's checkpoint records which markers were consumed,
-and the store's commit log records the last applied delivery, so a batch that
-is replayed after a failure finds nothing pending and changes nothing.  A run
-that stops mid-write leaves an uncommitted folder that is never read.
+the markers; each micro-batch applies the complete deliveries in date order
+through ``OperationalStore`` (set-based, one commit per batch).  A delivery that has
+landed without its marker holds back all later ones, so none is ever skipped.
+
+Exactly once: the store's commit log records the last applied delivery, so a
+batch that is replayed after a failure loads nothing twice.  What follows a commit
+(such as a report) leaves a record of its own and is repeated if that is missing.
+A run that stops mid-write leaves an uncommitted folder that is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeflow import schemas
-from lodgeflow.sources.store import OperationalStore
+from lodgeflow.sources.store import OperationalStore, delivery_dates, feeds_after, path_exists
 
 MARKER_SCHEMA = "feed_date date"
 
@@ -54,16 +56,18 @@ def start_delivery_load(spark: SparkSession, landing: str, store_root: str, chec
     store = OperationalStore(spark, store_root)
 
     def apply_batch(markers: DataFrame, epoch_id: int) -> None:
-        # One marker per delivery: a calendar-bounded handful of dates.
-        newest = markers.agg({"feed_date": "max"}).first()[0]
-        if newest is None:
-            return
-        done = store.last_delivery()
-        if done is not None and newest <= done:
-            return
-        store.apply(landing_feeds(spark, landing), through=newest)
-        if after_batch is not None:
+        # Every marker that has arrived counts: earlier ones may have waited for these.
+        # One date per delivery is a calendar-bounded list.
+        marked = {r.feed_date for r in spark.read.schema(MARKER_SCHEMA).json(f"{landing}/_ready").distinct().collect()}
+        feeds = landing_feeds(spark, landing)
+        waiting = delivery_dates(feeds_after(feeds, store.last_delivery()).values())
+        ready = list(takewhile(marked.__contains__, waiting))
+        if ready:
+            store.apply(feeds, through=ready[-1])
+        commit = store.latest()
+        if after_batch is not None and commit is not None and not path_exists(spark, f"{commit.location}/_followed"):
             after_batch(store)
+            spark.range(1).write.parquet(f"{commit.location}/_followed")
 
     writer = (delivery_markers(spark, landing, per_batch).writeStream
               .foreachBatch(apply_batch)

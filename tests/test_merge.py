@@ -45,3 +45,11 @@ def test_scd2_same_day_change_ends_the_day_before_it_starts(spark, scratch):
                     ("R1", 110, dt.date(2024, 3, 31), False),
                     ("R1", 120, None, True), ("R2", 50, None, True)]
     assert len({r.room_key for r in dim.collect()}) == 4
+
+
+def test_insert_if_absent_adds_a_new_key_once(spark):
+    target = spark.createDataFrame([("a", 1, "x")], "code string, price int, note string")
+    source = spark.createDataFrame([("a", 9, "y"), ("b", 3, "z"), ("b", 2, None), ("b", 2, "q")],
+                                   "code string, price int, note string")
+    rows = sorted(tuple(r) for r in insert_if_absent(target, source, ["code"]).collect())
+    assert rows == [("a", 1, "x"), ("b", 2, None)]

@@ -3,8 +3,12 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+from pyspark.sql import functions as F
+
 from lodgeflow.plans import reports
 from lodgeflow.plans import warehouse as wh
+from lodgeflow.sources.store import path_exists
 
 AS_OF = dt.date(2024, 2, 15)
 
@@ -109,3 +113,29 @@ def test_overflowing_rates_are_set_aside(spark, scratch):
     w = wh.refresh_warehouse(ops, AS_OF, scratch)
     assert [(r.room_code, r.occupied_beds) for r in w.overflow.collect()] == [("R101", 12)]
     assert w["fact_occupancy"].filter("room_code = 'R101' AND date_key = 20240101").count() == 0
+
+
+def test_damaged_input_is_refused_before_anything_is_written(spark, scratch):
+    ops = _ops(spark)
+    previous = wh.refresh_warehouse(ops, AS_OF, f"{scratch}/good")
+    repeated = ops["rooms"].unionByName(ops["rooms"].filter("room_code = 'R101'").withColumn("room_id", F.lit(9).cast("long")))
+    unknown = ops["rooms"].withColumn("dorm_code", F.when(F.col("room_code") == "R201", "D9").otherwise(F.col("dorm_code")))
+    for rooms, message in [(repeated, "rooms.room_code is null or repeated"), (unknown, "rooms.dorm_code is not in dormitories")]:
+        with pytest.raises(wh.InvalidInput, match=message):
+            wh.refresh_warehouse({**ops, "rooms": rooms}, AS_OF, f"{scratch}/bad", previous.tables)
+        assert not path_exists(spark, f"{scratch}/bad")
+    assert previous["dim_room"].count() == 3
+
+
+def test_a_second_refresh_keeps_keys_and_room_history(spark, scratch):
+    ops = _ops(spark)
+    first = wh.refresh_warehouse(ops, AS_OF, f"{scratch}/first")
+    dearer = ops["rooms"].withColumn("monthly_price", F.when(F.col("room_code") == "R102", D("150.00")).otherwise(F.col("monthly_price"))
+                                     .cast("decimal(10,2)"))
+    later = AS_OF + dt.timedelta(days=30)
+    second = wh.refresh_warehouse({**ops, "rooms": dearer}, later, f"{scratch}/second", first.tables)
+    before = {r.room_code: r.room_key for r in first["dim_room"].collect()}
+    after = {(r.room_code, r.is_current): (r.room_key, r.effective_end_date) for r in second["dim_room"].collect()}
+    assert after["R101", True] == (before["R101"], None)
+    assert after["R102", False] == (before["R102"], later - dt.timedelta(days=1))
+    assert after["R102", True][0] == max(before.values()) + 1
