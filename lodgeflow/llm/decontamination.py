@@ -68,8 +68,8 @@ def _placeholders(words: str) -> Column:
 def _slots(rows: DataFrame) -> DataFrame:
     """One row per placeholder with its position and value, of rows (key, text)."""
     worded = rows.withColumn("words", template_words(F.col("text"))).withColumn("values", slot_values(F.col("text")))
-    return worded.select("key", F.explode(F.arrays_zip(_placeholders("words").alias("position"), F.col("values").alias("value"))).alias("slot")) \
-        .select("key", "slot.position", "slot.value")
+    return worded.select("key", F.explode_outer(F.arrays_zip(_placeholders("words").alias("position"), F.col("values").alias("value"))).alias("slot")) \
+        .select("key", "slot.position", "slot.value").filter("position is not null")
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -84,8 +84,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         .filter(fixed >= FEWEST_FIXED_WORDS).select("item_id", "n_runs", "place", "run"), "benchmark-runs")
     # Small benchmarks go to every task; larger ones are joined by a shuffle.
     side = F.broadcast(item_runs) if item_runs.count() <= BROADCAST_RUNS else item_runs
+    # The outer form keeps Spark from testing for empty arrays ahead of the steps
+    # that make them, which would repeat all of them in one expression.
     document_runs = with_runs(documents.filter(F.col("text").isNotNull()).select("doc_id", "text")) \
-        .select("doc_id", F.posexplode("runs").alias("position", "run"))
+        .select("doc_id", F.posexplode_outer("runs").alias("position", "run"))
     aligned = (document_runs.join(side, "run")
                .groupBy("doc_id", "item_id", (F.col("position") - F.col("place")).alias("shift"))
                .agg(F.count_distinct("place").alias("found"), F.max("n_runs").alias("n_runs")))

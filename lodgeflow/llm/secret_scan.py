@@ -122,7 +122,8 @@ def needed_scores(documents: DataFrame, false_findings: float = FALSE_FINDINGS)
     The driver gets counts of all strings by length class and score: at most a
     few thousand rows for any corpus.
     """
-    rows = (documents.select(F.explode(_candidates(F.coalesce("text", F.lit("")))).alias("c"))
+    rows = (documents.select(F.explode_outer(_candidates(F.coalesce("text", F.lit("")))).alias("c"))
+            .filter("c is not null")
             .groupBy("c.length_class", "c.score").count().collect())
     needed = {}
     for length_class in {r[0] for r in rows}:
