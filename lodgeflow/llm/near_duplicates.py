@@ -133,7 +133,7 @@ def weighted_jaccard(left: list[str], right: list[str], rarity: np.ndarray) -> n
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """The pairs (node, leader) whose whole texts are similar enough."""
+    """The pairs (node, leader) with ``alike``: whether their whole texts are similar enough."""
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
         out = [weighted_jaccard(left[i:i + 200].tolist(), right[i:i + 200].tolist(), rarity)
@@ -142,7 +142,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFra
 
     return (pairs.join(texts, "node")
             .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader")
-            .filter(similarity("text", "leader_text") >= SIMILARITY).select("node", "leader"))
+            .select("node", "leader", (similarity("text", "leader_text") >= SIMILARITY).alias("alike")))
 
 
 def near_duplicate_links(documents: DataFrame, nodes: DataFrame, rarity: np.ndarray) -> DataFrame | None:
@@ -159,22 +159,22 @@ def near_duplicate_links(documents: DataFrame, nodes: DataFrame, rarity: np.ndar
                     .select(F.unhex(F.md5("text")).alias("node"), "doc_id", "text")
                     .join(wanted.join(nodes.select("node", "doc_id"), "node"), ["node", "doc_id"], "left_semi")
                     .dropDuplicates(["node"]).select("node", "text"), "near-texts")
-    links, compared = None, None
+    compared = None
     while not members.isEmpty():
         leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top")) \
             .select("bucket", F.col("top.node").alias("leader"))
         led = members.join(leaders, "bucket").filter("node <> leader")
         pairs = led.select("node", "leader").distinct()
-        pairs = written(pairs if compared is None else pairs.join(compared, ["node", "leader"], "left_anti"), "near-pairs")
-        found = written(_compared(pairs, texts, rarity), "near-links")
-        links = found if links is None else links.unionByName(found)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        finer = (led.join(links, ["node", "leader"], "left_anti")
+        if compared is not None:
+            pairs = pairs.join(compared, ["node", "leader"], "left_anti")
+        found = written(_compared(pairs, texts, rarity), "near-compared")
+        compared = found if compared is None else compared.unionByName(found)
+        finer = (led.join(compared.filter("alike"), ["node", "leader"], "left_anti")
                  .select("bucket", F.col("band").alias("last"), "node", "reach", "bands", F.posexplode("bands").alias("band", "key"))
                  .filter("band > last").withColumn("bucket", F.xxhash64("bucket", "band", "key")).drop("last", "key"))
         crowded = finer.groupBy("bucket").count().filter("count > 1").select("bucket")
         members = written(finer.join(crowded, "bucket").select(members.columns), "near-buckets")
-    return links
+    return compared.filter("alike").select("node", "leader")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
