@@ -160,20 +160,20 @@ def near_duplicate_links(documents: DataFrame, nodes: DataFrame, rarity: np.ndar
                     .join(wanted.join(nodes.select("node", "doc_id"), "node"), ["node", "doc_id"], "left_semi")
                     .dropDuplicates(["node"]).select("node", "text"), "near-texts")
     compared = None
-    while not members.isEmpty():
-        leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top")) \
-            .select("bucket", F.col("top.node").alias("leader"))
-        led = members.join(leaders, "bucket").filter("node <> leader")
+    while True:
+        leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top"), F.count("*").alias("n")) \
+            .filter("n > 1").select("bucket", F.col("top.node").alias("leader"))
+        led = written(members.join(leaders, "bucket").filter("node <> leader"), "near-led")
+        if led.isEmpty():
+            break
         pairs = led.select("node", "leader").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["node", "leader"], "left_anti")
         found = written(_compared(pairs, texts, rarity), "near-compared")
         compared = found if compared is None else compared.unionByName(found)
-        finer = (led.join(compared.filter("alike"), ["node", "leader"], "left_anti")
-                 .select("bucket", F.col("band").alias("last"), "node", "reach", "bands", F.posexplode("bands").alias("band", "key"))
-                 .filter("band > last").withColumn("bucket", F.xxhash64("bucket", "band", "key")).drop("last", "key"))
-        crowded = finer.groupBy("bucket").count().filter("count > 1").select("bucket")
-        members = written(finer.join(crowded, "bucket").select(members.columns), "near-buckets")
+        members = (led.join(compared.filter("alike"), ["node", "leader"], "left_anti")
+                   .select("bucket", F.col("band").alias("last"), "node", "reach", "bands", F.posexplode("bands").alias("band", "key"))
+                   .filter("band > last").withColumn("bucket", F.xxhash64("bucket", "band", "key")).drop("last", "key"))
     return compared.filter("alike").select("node", "leader")
 
 
