@@ -214,17 +214,31 @@ def select_deliveries(feeds: dict[str, DataFrame], after: dt.date | None = None,
     return out
 
 
+def with_parents(*names: str) -> set[str]:
+    """The named tables and all tables that their codes refer to."""
+    specs, found, waiting = table_specs(), set(), list(names)
+    while waiting:
+        name = waiting.pop()
+        if name not in found:
+            found.add(name)
+            waiting += [parent.table for parent in specs[name].parents]
+    return found
+
+
 def load_operational(feeds: dict[str, DataFrame], location: str,
-                     previous: dict[str, DataFrame] | None = None) -> OperationalLoad:
+                     previous: dict[str, DataFrame] | None = None,
+                     wanted: set[str] | None = None,
+                     done: dict[str, LoadOutcome] | None = None) -> OperationalLoad:
     """Apply every delivery in ``feeds`` to ``previous`` (or to empty tables).
 
     ``feeds`` should hold only deliveries not yet applied to ``previous``.
     Each table is written under ``location/<table>`` (a new folder) before its
-    children read it.
+    children read it.  Only the ``wanted`` tables are loaded (all if None); their
+    parents must be among them or ``done`` by an earlier load of the same feeds.
     """
     specs = table_specs()
-    outcomes: dict[str, LoadOutcome] = {}
-    loaded: dict[str, DataFrame] = {}
+    outcomes: dict[str, LoadOutcome] = dict(done or {})
+    loaded: dict[str, DataFrame] = {name: outcome.loaded() for name, outcome in outcomes.items()}
 
     def run(name: str) -> LoadOutcome:
         prior = previous[name] if previous is not None else None
@@ -234,10 +248,11 @@ def load_operational(feeds: dict[str, DataFrame], location: str,
     # Tables whose parents are all loaded run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(len(level) for level in LOAD_LEVELS)) as pool:
         for level in LOAD_LEVELS:
+            level = [name for name in level if name not in outcomes and (wanted is None or name in wanted)]
             for name, outcome in zip(level, pool.map(run, level)):
                 outcomes[name] = outcome
                 loaded[name] = outcome.loaded()
-    outcomes = {name: outcomes[name] for name in schemas.OPERATIONAL_ORDER}
+    outcomes = {name: outcomes[name] for name in schemas.OPERATIONAL_ORDER if name in outcomes}
     return OperationalLoad(outcomes)
 
 

@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow import schemas
+from lodgeflow.operators.deliveries import LoadOutcome
 from lodgeflow.plans import warehouse as wh
-from lodgeflow.plans.operational import OperationalLoad, load_operational
+from lodgeflow.plans.operational import OperationalLoad, load_operational, with_parents
 from lodgeflow.session import scratch_location
 from lodgeflow.sources.feeds import read_feeds
 
@@ -29,7 +31,7 @@ class Pipeline:
         self.folder = folder
         self.workspace = workspace or scratch_location(spark, "pipeline")
         self.feeds = read_feeds(spark, folder)
-        self._operational: OperationalLoad | None = None
+        self._loaded: dict[str, LoadOutcome] = {}
         self._warehouses: dict[dt.date, wh.Warehouse] = {}
         self._replay: DataFrame | None = None
         self._lock = threading.Lock()
@@ -38,11 +40,14 @@ class Pipeline:
         """A folder for one attempt, so that a failed one never blocks the next."""
         return f"{self.workspace}/{label}-{uuid.uuid4().hex}"
 
-    def operational(self) -> OperationalLoad:
+    def operational(self, *names: str) -> OperationalLoad:
+        """The named tables with their parents, or all nine; each is loaded once."""
         with self._lock:
-            if self._operational is None:
-                self._operational = load_operational(self.feeds, self._new_folder("operational"))
-            return self._operational
+            wanted = with_parents(*(names or schemas.OPERATIONAL_ORDER))
+            if not wanted <= self._loaded.keys():
+                self._loaded = load_operational(self.feeds, self._new_folder("operational"), None, wanted,
+                                                self._loaded).outcomes
+            return OperationalLoad({name: outcome for name, outcome in self._loaded.items() if name in wanted})
 
     def last_delivery(self) -> dt.date:
         """The latest delivery date across the five feeds."""
@@ -64,7 +69,7 @@ class Pipeline:
 
     def room_replay(self) -> DataFrame:
         """The room dimension replayed over every delivery."""
-        ops = self.operational()
+        ops = self.operational("rooms")
         with self._lock:
             if self._replay is None:
                 location = self._new_folder("dim_room_replay")

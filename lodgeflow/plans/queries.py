@@ -27,7 +27,7 @@ WAREHOUSE_AS_OF = dt.date(2026, 12, 3)
 
 def _op_table(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return pipeline_for(spark, folder).operational().table(name)
+        return pipeline_for(spark, folder).operational(name).table(name)
     run.__name__ = f"load_{name}"
     run.__doc__ = f"The operational {name} table after applying every delivery."
     return run
@@ -92,17 +92,17 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    ops = pipeline_for(spark, folder).operational()
+    ops = pipeline_for(spark, folder).operational("room_assignments")
     return reports.current_occupancy(ops.table("rooms"), ops.table("dormitories"),
                                      ops.table("room_assignments"), CURRENT_OCCUPANCY_DATE)
 
 
 def payments_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payments_by_month(pipeline_for(spark, folder).operational().table("payments"))
+    return reports.payments_by_month(pipeline_for(spark, folder).operational("payments").table("payments"))
 
 
 def maintenance_completion(spark: SparkSession, folder: str) -> DataFrame:
-    ops = pipeline_for(spark, folder).operational()
+    ops = pipeline_for(spark, folder).operational("maintenance_requests")
     return reports.maintenance_completion(ops.table("maintenance_requests"))
 
 
@@ -186,7 +186,7 @@ def sync_maintenance_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Write the requests that the latest snapshot still holds as a new table."""
     p = pipeline_for(spark, folder)
     kept = audits.sync_maintenance_requests(
-        p.operational().table("maintenance_requests"), p.feeds["housing_events"], SYNC_CUTOFF)
+        p.operational("maintenance_requests").table("maintenance_requests"), p.feeds["housing_events"], SYNC_CUTOFF)
     location = scratch_location(spark, "maintenance-requests")
     kept.write.parquet(location)
     return spark.read.schema(kept.schema).parquet(location)
@@ -194,7 +194,7 @@ def sync_maintenance_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_catalog_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     p = pipeline_for(spark, folder)
-    return audits.feature_catalog(p.operational().outcomes["rooms"].history,
+    return audits.feature_catalog(p.operational("rooms").outcomes["rooms"].history,
                                   p.feeds["room_feed"])
 
 
@@ -203,7 +203,7 @@ def overbooked_room_months(spark: SparkSession, folder: str) -> DataFrame:
     large to store in the fact."""
     p = pipeline_for(spark, folder)
     ops, w = p.operational(), _warehouse(spark, folder)
-    months = wh.occupancy_measures(wh.occupancy_room_months(
+    months = wh.occupancy_measures(wh.moved_in_room_months(
         wh.current_rooms(w["dim_room"], ops.table("rooms")),
         ops.table("room_assignments"), ops.table("payments")))
     return months.filter(C("occupied_beds") > C("room_capacity")).select(
@@ -212,7 +212,7 @@ def overbooked_room_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_current_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    ops = pipeline_for(spark, folder).operational()
+    ops = pipeline_for(spark, folder).operational("room_assignments")
     return reports.approx_current_occupancy(
         ops.table("rooms"), ops.table("dormitories"), ops.table("room_assignments"),
         CURRENT_OCCUPANCY_DATE)
@@ -240,7 +240,7 @@ def stable_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_same_day_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Room versioning applied three times on one run date."""
-    outcomes = pipeline_for(spark, folder).operational().outcomes
+    outcomes = pipeline_for(spark, folder).operational("rooms").outcomes
     return incremental.same_day_versions(
         outcomes["rooms"].history, outcomes["dormitories"].history, SAME_DAY_CUTOFFS,
         SAME_DAY_RUN, scratch_location(spark, "same-day"))

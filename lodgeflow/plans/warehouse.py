@@ -129,37 +129,41 @@ def build_dim_feature(previous: DataFrame, rooms: DataFrame, location: str,
 
 # --- facts and bridge -----------------------------------------------------
 
-def occupancy_room_months(rooms: DataFrame, assignments: DataFrame,
-                          payments: DataFrame) -> DataFrame:
-    """Every room in every month some stay starts, with move-in beds and revenue.
+def monthly_move_ins(assignments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Move-in beds and revenue per (month, room_code).
 
-    ``rooms`` has room_code, dorm_code and capacity.  A move-in counts once per
-    payment of its assignment (none counts zero, two count two) in the month it
-    starts; ``assigned_to`` is ignored.  Revenue sums those payments, any status.
-    Payments are aggregated per (month, room) before meeting the room grid.
+    A move-in counts once per payment of its assignment (none counts zero, two
+    count two) in the month it starts; ``assigned_to`` is ignored.  Revenue sums
+    those payments, any status.
     """
-    spark = rooms.sparkSession
     starts = assignments.select("assignment_code", "room_code",
                                 month_start(C("assigned_from")).alias("month"))
     paid = payments.select("assignment_code", "amount_paid")
-    moves = (starts.join(paid, "assignment_code", "inner")
-             .groupBy("month", "room_code")
-             .agg(F.count(F.lit(1)).alias("occupied_beds"),
-                  F.sum("amount_paid").alias("monthly_revenue")))
-    months = starts.select("month").distinct()
-    # The month range is one row of bounds; each room expands over it (the
-    # calendar bounds the expansion), then only months with a start are kept.
-    bounds = starts.agg(F.min("month"), F.max("month")).first()
-    if bounds[0] is None:
-        return spark.createDataFrame(
-            [], "month date, room_code string, dorm_code string, capacity int, "
-                "occupied_beds bigint, monthly_revenue decimal(20,2)")
-    grid = rooms.select(
-        "room_code", "dorm_code", "capacity",
-        F.explode(F.sequence(F.lit(bounds[0]), F.lit(bounds[1]),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    grid = grid.join(months, "month", "left_semi")
-    return (grid.join(moves, ["month", "room_code"], "left")
+    return (starts.join(paid, "assignment_code", "inner")
+            .groupBy("month", "room_code")
+            .agg(F.count(F.lit(1)).alias("occupied_beds"),
+                 F.sum("amount_paid").alias("monthly_revenue")))
+
+
+def moved_in_room_months(rooms: DataFrame, assignments: DataFrame,
+                         payments: DataFrame) -> DataFrame:
+    """The rows of ``occupancy_room_months`` that have move-ins, without building its grid."""
+    return (rooms.select("room_code", "dorm_code", "capacity")
+            .join(monthly_move_ins(assignments, payments), "room_code", "inner"))
+
+
+def occupancy_room_months(rooms: DataFrame, assignments: DataFrame,
+                          payments: DataFrame) -> DataFrame:
+    """Every room in every month some stay starts, with move-in beds and revenue.
+
+    ``rooms`` has room_code, dorm_code and capacity.  Payments are aggregated per
+    (month, room) before meeting the room grid.
+    """
+    # One date per month in which a stay starts: a calendar-bounded list.
+    starts = assignments.select(month_start(C("assigned_from")).alias("month")).distinct().collect()
+    months = F.array(*[F.lit(r.month) for r in sorted(starts) if r.month is not None]).cast("array<date>")
+    grid = rooms.select("room_code", "dorm_code", "capacity", F.explode(months).alias("month"))
+    return (grid.join(monthly_move_ins(assignments, payments), ["month", "room_code"], "left")
             .select("month", "room_code", "dorm_code", "capacity",
                     F.coalesce("occupied_beds", F.lit(0)).alias("occupied_beds"),
                     F.coalesce("monthly_revenue", F.lit(0)).alias("monthly_revenue")))
@@ -185,11 +189,15 @@ def current_rooms(dim_room: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def build_fact_occupancy(dim_room: DataFrame, rooms: DataFrame, assignments: DataFrame,
                          payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fact rows, overflowing rows): rates of 1000 or more do not fit the fact."""
-    measured = occupancy_measures(
-        occupancy_room_months(current_rooms(dim_room, rooms), assignments, payments))
+    """(fact rows, overflowing rows): rates of 1000 or more do not fit the fact.
+
+    Only room-months with move-ins can overflow, so those rows need no grid.
+    """
+    current = current_rooms(dim_room, rooms)
+    measured = occupancy_measures(occupancy_room_months(current, assignments, payments))
+    moved_in = occupancy_measures(moved_in_room_months(current, assignments, payments))
     fits = C("occupancy_rate").isNull() | (C("occupancy_rate") < RATE_LIMIT)
-    return _conform(measured.filter(fits), "fact_occupancy"), measured.filter(~fits)
+    return _conform(measured.filter(fits), "fact_occupancy"), moved_in.filter(~fits)
 
 
 def build_fact_maintenance(dim_room: DataFrame, rooms: DataFrame,

@@ -49,7 +49,18 @@ def test_plans_have_no_python_udfs_and_push_filters(spark, small):
     assert "ReadSchema: struct<row_type:string,feed_date:date>" in scan
 
 
-def test_load_reads_whole_feeds(spark, small):
+def test_a_table_loads_with_its_parents_alone(spark, scratch):
+    pipeline = Pipeline(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), scratch)
+    events = pipeline.feeds.pop("housing_events")
+    assert set(pipeline.operational("students").tables) == {"students"}
+    rooms = pipeline.operational("rooms")
+    assert set(rooms.tables) == {"dormitories", "room_types", "rooms"} and not rooms.table("rooms").isEmpty()
+    pipeline.feeds["housing_events"] = events
+    payments = pipeline.operational("payments")
+    assert "maintenance_requests" not in payments.tables and not payments.table("payments").isEmpty()
+
+
+def test_students_are_loaded_once_each(spark, small):
     ops = small.operational()
     loaded = ops.table("students").count()
     assert loaded == ops.table("students").select(F.countDistinct("student_code")).first()[0]
