@@ -14,6 +14,8 @@ texts share many bands, so they stay together while the others part, until no
 bucket has two members left.
 Members compare whole texts and link at a weighted Jaccard similarity of 0.8.
 Classes are the connected components of the links.
+A text that is like another member but not like their leader is linked to that
+member only if the two also share a bucket without this leader.
 
 Odd rows: equal texts are one class, empty ones too.  A null text is like no
 other row and its own class.  Texts under five words have one run of them all.
