@@ -3,15 +3,18 @@
 The result is exact: a string counts if it starts in a document with a smaller
 doc_id, or earlier in the same one, anywhere in the corpus.
 
-A suffix array would hold a row for every byte.  Here a sample of positions, chosen
-by content, stands for them.  Every 100-byte window is named after the 50-byte string
-in it with the smallest hash, its anchor, so that equal windows have equal anchors
-at equal offsets.  Neighbouring windows with one anchor form a stretch.
+Suffixes are compared by a difference cover, and only as far as 100 bytes.  Of every 57
+positions in a text, 8 are sampled.  They are chosen so that any two suffixes, moved on by
+some common distance below 57, both meet a sampled position.
 
-1. Stretches whose anchor occurs once in the corpus cannot repeat.
-2. Of equal stretches, all but the first repeat as a whole.
-3. Where different stretches share an anchor, as next to an edit, their single
-   windows are compared.
+1. Each sampled suffix is named after its first 44 bytes.  Two equal windows always share
+   a name at one offset, so suffixes whose name occurs once need no further look.
+2. Names are refined by all windows that hold them.  Of equal refined names, all but the
+   first repeat as a whole.
+3. Where one name has different refinements, as next to an edit, the remaining suffixes
+   there are compared one by one.
+
+Names are hashes.  Equality is all that the removal needs, so no global order is built.
 
 Odd rows: a null text is an empty one; null ids come last.  Rows with the same doc_id
 are the same place in the order, so they remove nothing from each other.
@@ -19,7 +22,7 @@ are the same place in the order, so they remove nothing from each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,7 +33,10 @@ from lodgeflow.llm.tables import written
 from lodgeflow.llm.tokens import mix
 
 LENGTH = 100
-ANCHOR = 50
+PERIOD = 57
+# A perfect difference set: every distance modulo 57 lies between two of its members.
+COVER = (0, 1, 3, 13, 32, 36, 43, 52)
+NAME = LENGTH - PERIOD + 1
 _BLOCK_BYTES = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _LAST_ID = (1 << 63) - 1
@@ -65,57 +71,51 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             first, size = i + 1, 0
 
 
-def stretches(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text index, start, number of windows, hash and anchor of every stretch."""
-    empty = np.zeros(0, dtype=np.int64)
-    if len(data) < LENGTH:
-        return empty, empty, empty, empty, empty
+def sampled_suffixes(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every sampled suffix: text index, first window that holds its name, number of
+    such windows, hash of them all, and name."""
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    at = np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[(np.arange(len(data)) - begins[text]) % PERIOD])
+    text = text[at]
+    first, last = np.maximum(begins[text], at - PERIOD + 1), np.minimum(at, begins[text + 1] - LENGTH)
+    held = first <= last
+    at, text, first, last = at[held], text[held], first[held], last[held]
     hashes = ByteHashes(data)
-    at = np.arange(len(data) - ANCHOR + 1)
-    anchors = hashes(at, at + ANCHOR)
-    least = (anchors & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    wanted, size = LENGTH - ANCHOR + 1, 1
-    while size < wanted:
-        step = min(size, wanted - size)
-        least = np.minimum(least[:-step], least[step:])
-        size += step
-    chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    start = np.arange(len(chosen))
-    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))[:len(chosen)]
-    inside = start + LENGTH <= begins[text + 1]
-    start, text, chosen = start[inside], text[inside], chosen[inside]
-    if not len(start):
-        return empty, empty, empty, empty, empty
-    first = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])])
-    count = np.diff(np.append(first, len(start)))
-    a = start[first]
-    return (text[first], a - begins[text[first]], count, hashes(a, a + count - 1 + LENGTH).view(np.int64),
-            anchors[chosen[first]].view(np.int64))
-
-
-def text_stretches(texts: DataFrame) -> DataFrame:
-    """The stretches of all texts; ``again`` marks those that occurred earlier in the same text."""
+    # The offset tells apart windows cut short by the start and by the end of a text.
+    whole = mix(hashes(first, last + LENGTH) + (at - first).astype(np.uint64))
+    return text, first - begins[text], last - first + 1, whole.view(np.int64), hashes(at, at + NAME).view(np.int64)
+
+
+def _covered(size: int, starts: Iterable[int] | None, lengths: Iterable[int] | None, more: int = 0) -> np.ndarray:
+    """Which of ``size`` places lie in a run; each run is ``more`` longer than its length."""
+    change = np.zeros(size + 1, dtype=np.int64)
+    if starts is not None:
+        starts = np.asarray(starts, dtype=np.int64)
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + np.asarray(lengths, dtype=np.int64) + more, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def text_suffixes(texts: DataFrame) -> DataFrame:
+    """The sampled suffixes of all texts; ``again`` marks those that occurred earlier in the same text."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, data, begins in _blocks(batch["bytes"].tolist()):
-                text, start, count, whole, anchor = stretches(data, begins)
+                text, start, count, whole, name = sampled_suffixes(data, begins)
                 ids, crcs = (batch[c].to_numpy()[first + text] for c in _KEY)
-                out = pd.DataFrame({"doc_id": ids, "crc": crcs, "start": start, "windows": count, "whole": whole, "anchor": anchor})
+                out = pd.DataFrame({"doc_id": ids, "crc": crcs, "start": start, "windows": count, "whole": whole, "name": name})
                 out["again"] = pd.DataFrame({"t": text, "w": whole}).duplicated().to_numpy()
                 yield out
 
-    return texts.mapInPandas(find, "doc_id long, crc int, start int, windows int, whole long, anchor long, again boolean")
+    return texts.mapInPandas(find, "doc_id long, crc int, start int, windows int, whole long, name long, again boolean")
 
 
 def _single_windows(rows: DataFrame) -> DataFrame:
-    """Hash and start of every window in the listed stretches of each text."""
+    """Hash and start of every window in the unsure runs of each text that no repeated run has."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, crc, data, starts, counts in batch[[*_KEY, "bytes", "starts", "counts"]].itertuples(index=False):
-                starts, counts = np.asarray(starts, dtype=np.int64), np.asarray(counts, dtype=np.int64)
-                order = np.argsort(starts)
-                starts, counts = starts[order], counts[order]
-                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            for key, crc, data, *runs in batch[[*_KEY, "bytes", "starts", "counts", "known_starts", "known_counts"]].itertuples(index=False):
+                at = np.flatnonzero(_covered(len(data), *runs[:2]) & ~_covered(len(data), *runs[2:]))
                 out = pd.DataFrame({"doc_id": key, "crc": crc, "start": at.astype(np.int32),
                                     "window": ByteHashes(np.frombuffer(data, dtype=np.uint8))(at, at + LENGTH).view(np.int64)})
                 out["again"] = out["window"].duplicated()
@@ -126,14 +126,16 @@ def _single_windows(rows: DataFrame) -> DataFrame:
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs of windows (doc_id, crc, start, windows) that also start earlier."""
-    found = text_stretches(texts)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")) \
-        .filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    met = written(found.join(shared, "anchor").drop("anchor"), "repeated-stretches")
+    found = text_suffixes(texts)
+    shared = found.groupBy("name").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")) \
+        .filter("n > 1").select("name", (F.col("low") != F.col("high")).alias("mixed"))
+    met = written(found.join(shared, "name").drop("name"), "repeated-names")
     first = met.groupBy("whole").agg(F.min("doc_id").alias("first_id"))
     judged = written(met.join(first, "whole").withColumn("repeats", F.col("again") | (F.col("doc_id") > F.col("first_id")))
                      .filter("repeats or mixed").select(*_KEY, "start", "windows", "repeats"), "repeated-judged")
-    unsure = judged.filter("not repeats").groupBy(_KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
+    runs = [F.collect_list(F.when(F.col("repeats") == known, F.col(value))).alias(name) for name, value, known in (
+        ("starts", "start", False), ("counts", "windows", False), ("known_starts", "start", True), ("known_counts", "windows", True))]
+    unsure = judged.groupBy(_KEY).agg(*runs).filter("size(starts) > 0")
     single = written(_single_windows(texts.join(unsure, _KEY)), "repeated-single")
     earliest = single.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     late = single.join(earliest, "window").filter(F.col("again") | (F.col("doc_id") > F.col("first_id")))
@@ -152,11 +154,7 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for key, data, starts, counts in batch[["doc_id", "bytes", "starts", "counts"]].itertuples(index=False):
-                change = np.zeros(len(data) + 1, dtype=np.int64)
-                if starts is not None:
-                    np.add.at(change, np.asarray(starts), 1)
-                    np.add.at(change, np.asarray(starts) + np.asarray(counts) + LENGTH - 1, -1)
-                gone = np.cumsum(change)[:-1] > 0
+                gone = _covered(len(data), starts, counts, LENGTH - 1)
                 begins = int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0
                 kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
                 rows.append((None if key == _LAST_ID else key, len(data), int(gone.sum()), begins, kept))
