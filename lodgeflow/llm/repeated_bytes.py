@@ -127,15 +127,17 @@ def _single_windows(rows: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """Runs of windows (doc_id, crc, start, windows) that also start earlier."""
     found = text_suffixes(texts)
-    shared = found.groupBy("name").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")) \
-        .filter("n > 1").select("name", (F.col("low") != F.col("high")).alias("mixed"))
-    met = written(found.join(shared, "name").drop("name"), "repeated-names")
+    shared = found.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
+    met = written(found.join(shared, "name"), "repeated-names")
     first = met.groupBy("whole").agg(F.min("doc_id").alias("first_id"))
     judged = written(met.join(first, "whole").withColumn("repeats", F.col("again") | (F.col("doc_id") > F.col("first_id")))
-                     .filter("repeats or mixed").select(*_KEY, "start", "windows", "repeats"), "repeated-judged")
+                     .drop("again", "first_id"), "repeated-judged")
+    new = judged.filter("not repeats")
+    mixed = new.groupBy("name").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).filter("low <> high")
     runs = [F.collect_list(F.when(F.col("repeats") == known, F.col(value))).alias(name) for name, value, known in (
         ("starts", "start", False), ("counts", "windows", False), ("known_starts", "start", True), ("known_counts", "windows", True))]
-    unsure = judged.groupBy(_KEY).agg(*runs).filter("size(starts) > 0")
+    unsure = new.join(mixed, "name", "left_semi").unionByName(judged.filter("repeats")) \
+        .groupBy(_KEY).agg(*runs).filter("size(starts) > 0")
     single = written(_single_windows(texts.join(unsure, _KEY)), "repeated-single")
     earliest = single.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     late = single.join(earliest, "window").filter(F.col("again") | (F.col("doc_id") > F.col("first_id")))
