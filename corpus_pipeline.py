@@ -18,8 +18,14 @@ from lodgeflow.llm.tables import written
 
 
 def keep_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language; those without a label get the predicted one."""
-    found = identify_languages(documents.withColumn("_lang", F.col("lang")), fit_languages(documents))
+    """Drop documents in no language; those without a label get the predicted one.
+
+    If the labels teach no language, only documents without a letter are dropped.
+    """
+    model = fit_languages(documents)
+    if set(model.languages) <= {UNKNOWN}:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(documents.withColumn("_lang", F.col("lang")), model)
     return (found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("_lang", "lang_pred"))
             .select(documents.columns))
 
