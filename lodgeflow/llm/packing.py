@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.tables import written
-from lodgeflow.llm.tokenizing import TextEncoder, read_vocabulary
+from lodgeflow.llm.tokenizing import TextEncoder, Vocabulary, read_vocabulary
 
 SEQUENCE = 2048
 END_ID = 1
@@ -45,7 +45,7 @@ def powers_of_two(length: int) -> list[int]:
     return [1 << b for b in range(length.bit_length() - 1, -1, -1) if length >> b & 1]
 
 
-def token_pieces(documents: DataFrame, vocabulary: bytes) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's full sequences and rest, with checksums of their ids.
 
     ``part_crcs`` holds the checksums of a rest's power-of-two parts.
@@ -170,7 +170,7 @@ def plan_places(histogram: dict[int, int]) -> list[Place]:
     return places
 
 
-def pack_documents(documents: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there."""
     spark = documents.sparkSession
     # Ranks are counted in shards of each length class, so that a length which a

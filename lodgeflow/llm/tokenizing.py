@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
+from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -15,17 +18,29 @@ _CACHED_WORDS = 300_000
 _SPACE_RUN = re.compile(r" (?<=\s )\s")
 
 
-def read_vocabulary(path: str | None = None) -> bytes:
-    """The rank file of a vocabulary, by default the one in ``$TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+@dataclass
+class Vocabulary:
+    """The rank file of a vocabulary, and the ids of the texts that are always one token."""
+
+    ranks: bytes
+    added: dict[str, int]
+
+
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """The vocabulary of a rank file and the JSON file beside it, by default those in ``$TOKENIZER_DIR``."""
+    ranks = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    added = json.loads(ranks.with_suffix(".json").read_text(encoding="utf-8"))["added_tokens"]
+    return Vocabulary(ranks.read_bytes(), {token["content"]: token["id"] for token in added})
 
 
 class TextEncoder:
-    """Encodes texts to little-endian 32-bit ids; special tokens are ordinary text."""
+    """Encodes texts to little-endian 32-bit ids; added tokens are found in them first."""
 
-    def __init__(self, vocabulary: bytes):
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.ranks.splitlines())}
+        self._added = {text: np.array([key], dtype="<u4").tobytes() for text, key in vocabulary.added.items()}
+        longest_first = sorted(map(re.escape, self._added), key=len, reverse=True)
+        self._split = re.compile(f"({'|'.join(longest_first)})").split if self._added else lambda text: [text]
         self._encoding = tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
@@ -54,6 +69,10 @@ class TextEncoder:
             self._words.update((w, data[4 * a:4 * b]) for w, a, b in zip(inner, [0, *cuts[:-1]], cuts, strict=True))
 
     def encode(self, text: str) -> bytes:
+        # Added tokens stand at the odd places.
+        return b"".join(self._added[part] if i % 2 else self._between(part) for i, part in enumerate(self._split(text)))
+
+    def _between(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
             return self._plain(text)
         first, *rest = text.split(" ")

@@ -160,7 +160,8 @@ def test_secrets_are_found_and_masked(spark):
 
 
 def test_packing_covers_every_token_once(spark):
-    texts = [prose(k, 40 + 37 * k) for k in range(60)] + ["a  b\n \n c   d", "x" * 30_000]
+    texts = [prose(k, 40 + 37 * k) for k in range(60)] + ["a  b\n \n c   d", "x" * 30_000,
+                                                             "one <|endoftext|> two<|endoftext|><|endoftext|>  three"]
     frame = documents(spark, texts).filter("doc_id is not null")
     pieces = packing.pack_documents(frame).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
