@@ -6,16 +6,14 @@ consistent weighted sampling draws runs from that set, so that two documents
 draw the same run as often as their weighted Jaccard similarity says.  Bands of
 such draws put similar documents into common buckets.
 
-A bucket is never expanded into pairs.  Its members are compared with one
-leader: the member that meets most others over all its buckets, usually the
-text that the others were copied from.  Those unlike the leader are dealt to finer
-buckets, which ask for one more common band, and get new leaders there.  Similar
-texts share many bands, so they stay together while the others part, until no
-bucket has two members left.
-Members compare whole texts and link at a weighted Jaccard similarity of 0.8.
-Classes are the connected components of the links.
-A text that is like another member but not like their leader is linked to that
-member only if the two also share a bucket without this leader.
+A bucket's members are first compared with one leader: the member that meets most
+others over all its buckets, usually the text that the others were copied from.
+That puts most of a large family into one class at one comparison each.  Members
+that are still in different classes are then compared with each other, in every
+pair and in the first bucket that they share.  Large buckets are split into blocks
+for this, and each pair of blocks is compared on its own.
+Texts link at a weighted Jaccard similarity of 0.8.  Classes are the connected
+components of the links.  Only similar texts that share no bucket at all are missed.
 
 Odd rows: equal texts are one class, empty ones too.  A null text is like no
 other row and its own class.  Texts under five words have one run of them all.
@@ -42,7 +40,10 @@ FREQUENCY_BITS = 18
 # An edited word is always rare, so a plain inverse frequency would let single
 # edits outweigh the text that a large family of copies shares.
 RARITY_SHARE = 0.25
+BLOCK_TEXTS = 1000
+BLOCK_BYTES = 4 << 20
 _TABLE_BITS = 16
+_RUNS_AT_ONCE = 2048
 
 
 def word_runs(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,6 +148,65 @@ def _compared(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFra
             .select("node", "leader", (similarity("text", "leader_text") >= SIMILARITY).alias("alike")))
 
 
+def similar_pairs(texts: list[str], wanted: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The (row, column) pairs of the square table ``wanted`` whose texts are similar enough."""
+    parts = [(owner + first, runs, counts) for first, _, owner, runs, counts in word_runs(texts)]
+    owner, runs, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    value = rarity[(runs >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)].astype(float)
+    total = np.bincount(owner, value * counts, minlength=len(texts))
+    # A run's second and later occurrences are runs of their own, so that the
+    # smaller of two counts is the number of runs in common.
+    owner, value = np.repeat(owner, counts), np.repeat(value, counts)
+    occurrence = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    runs = np.repeat(runs, counts)
+    runs = np.where(occurrence > 0, tokens.mix(runs + tokens.mix(occurrence)), runs)
+    order = np.argsort(runs, kind="stable")
+    owner, value, runs = owner[order], value[order], runs[order]
+    begins = np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])
+    lengths = np.diff(np.append(begins, len(runs)))
+    shared = np.repeat(lengths > 1, lengths)
+    owner, value, run = owner[shared], value[shared], np.repeat(np.cumsum(lengths > 1) - 1, lengths)[shared]
+    rows, columns = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
+    common = np.zeros((len(rows), len(columns)))
+    for first in range(0, int(run[-1]) + 1 if len(run) else 0, _RUNS_AT_ONCE):
+        a, b = np.searchsorted(run, [first, first + _RUNS_AT_ONCE])
+        held = np.zeros((len(texts), int(run[b - 1]) - first + 1))
+        held[owner[a:b], run[a:b] - first] = np.sqrt(value[a:b])
+        common += held[rows] @ held[columns].T
+    # A difference by rounding alone does not part two texts.
+    alike = common >= SIMILARITY * (total[rows][:, None] + total[columns] - common) - 1e-9
+    found = np.argwhere(alike & wanted[np.ix_(rows, columns)])
+    return np.stack([rows[found[:, 0]], columns[found[:, 1]]], axis=1)
+
+
+def _linked_in_blocks(members: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Links between members of a bucket (bucket, band, node, bands, class) in different classes."""
+    sized = members.join(texts.select("node", F.octet_length("text").alias("size")), "node")
+    mixed = (sized.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"),
+                                         F.min("class").alias("least"), F.max("class").alias("most"))
+             .filter("least <> most")
+             .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES, F.lit(1))).alias("blocks")))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = (members.join(mixed, "bucket").withColumn("block", block)
+             .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+             .select("bucket", "low", "high", "block", "band", "node", "bands", "class"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        block, low, high = rows["block"].to_numpy(), rows["low"].iloc[0], rows["high"].iloc[0]
+        kind, bands = pd.factorize(rows["class"])[0], np.stack(rows["bands"])
+        wanted = (block == low)[:, None] & (block == high) & (kind[:, None] != kind)
+        if low == high:
+            wanted = np.triu(wanted)
+        for k in range(rows["band"].iloc[0]):
+            wanted &= bands[:, k][:, None] != bands[:, k]
+        nodes = rows["node"].to_numpy()
+        found = similar_pairs(rows["text"].tolist(), wanted, rarity) if wanted.any() else np.zeros((0, 2), dtype=int)
+        return pd.DataFrame({"node": nodes[found[:, 0]], "leader": nodes[found[:, 1]]})
+
+    return dealt.join(texts, "node").groupBy("bucket", "low", "high").applyInPandas(compare, "node binary, leader binary")
+
+
 def near_duplicate_links(documents: DataFrame, nodes: DataFrame, rarity: np.ndarray) -> DataFrame | None:
     """Links (node, leader) between similar texts; ``nodes`` has each text's digest and bands."""
     members = nodes.select("node", "bands", F.posexplode("bands").alias("band", "bucket"))
@@ -161,22 +221,16 @@ def near_duplicate_links(documents: DataFrame, nodes: DataFrame, rarity: np.ndar
                     .select(F.unhex(F.md5("text")).alias("node"), "doc_id", "text")
                     .join(wanted.join(nodes.select("node", "doc_id"), "node"), ["node", "doc_id"], "left_semi")
                     .dropDuplicates(["node"]).select("node", "text"), "near-texts")
-    compared = None
-    while True:
-        leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top"), F.count("*").alias("n")) \
-            .filter("n > 1").select("bucket", F.col("top.node").alias("leader"))
-        led = written(members.join(leaders, "bucket").filter("node <> leader"), "near-led")
-        if led.isEmpty():
-            break
-        pairs = led.select("node", "leader").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["node", "leader"], "left_anti")
-        found = written(_compared(pairs, texts, rarity), "near-compared")
-        compared = found if compared is None else compared.unionByName(found)
-        members = (led.join(compared.filter("alike"), ["node", "leader"], "left_anti")
-                   .select("bucket", F.col("band").alias("last"), "node", "reach", "bands", F.posexplode("bands").alias("band", "key"))
-                   .filter("band > last").withColumn("bucket", F.xxhash64("bucket", "band", "key")).drop("last", "key"))
-    return compared.filter("alike").select("node", "leader")
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top")) \
+        .select("bucket", F.col("top.node").alias("leader"))
+    led = written(members.join(leaders, "bucket").filter("node <> leader"), "near-led")
+    links = written(_compared(led.select("node", "leader").distinct(), texts, rarity)
+                    .filter("alike").select("node", "leader"), "near-compared")
+    # The leaders have met all others of their buckets, so only those are left.
+    labels = component_labels(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    rest = written(led.join(labels, "node", "left")
+                   .select("bucket", "band", "node", "bands", F.coalesce("component", "node").alias("class")), "near-rest")
+    return links.unionByName(written(_linked_in_blocks(rest, texts, rarity), "near-blocks"))
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:

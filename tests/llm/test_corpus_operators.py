@@ -145,6 +145,16 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == [-1, 0, 5, 6, 900, 901]
 
 
+def test_near_copies_are_found_in_a_family_of_half_similar_texts(spark):
+    template, texts = prose(70, 280), []
+    for k in range(250):
+        own = prose(1000 + k, 40)
+        texts += [f"{template} {own} {prose(2000 + k, 20)}", f"{template} {own} {prose(3000 + k, 20)}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    assert found == {i: (i - i % 2, 2) for i in range(len(texts))}
+
+
 def test_secrets_are_found_and_masked(spark):
     # These credentials are made up for the test.
     source = random.Random(4)
