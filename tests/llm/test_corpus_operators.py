@@ -78,6 +78,19 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert kept.columns == frame.columns and {2, 900, 901, None} <= {r.doc_id for r in kept.collect()}
 
 
+def test_benchmark_questions_are_found_with_longer_values_and_dense_slots(spark):
+    walk = "Anna walks 12 km to the old mill and Anna then rests there. Peter follows her after 3 hours so how fast does Peter walk"
+    sums = "Compute 12 + 7 - 3 + 45 - 6 + 81 - 20 + 9"
+    benchmark = spark.createDataFrame([(1, walk), (2, sums)], "item_id long, text string")
+    wrong = walk.replace("Anna", "Ben", 1).replace("Peter", "Tom", 1).replace("12 km", "5 km")
+    texts = [walk.replace("12 km", "8 miles"), walk.replace("Anna", "Mary Ann"), walk.replace("Anna", "Zoe").replace("Peter", "Carl"),
+             f"{prose(1, 9)}. {sums}. {prose(2, 9)}", walk.lower(), f"{wrong}. {prose(3, 40)}. {walk}", wrong, prose(4, 200),
+             walk.replace("the old mill", "the very old mill").replace("so how", "so tell me how")]
+    found = {(r.doc_id, r.item_id): r.kind for r in decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()}
+    other, same = "reparameterised", "verbatim"
+    assert found == {(0, 1): other, (1, 1): other, (2, 1): other, (3, 2): same, (4, 1): same, (5, 1): same, (8, 1): same}
+
+
 def test_fingerprints_survive_edits(spark):
     texts = [prose(k, 400) for k in range(6)] + [prose(0, 400), "字" * 300]
     frame = documents(spark, texts)
