@@ -117,6 +117,18 @@ def test_passages_with_edits_are_found(spark):
     assert 0.95 < found[0].similarity < 1
 
 
+def test_short_passages_with_edits_near_their_ends_are_found(spark):
+    texts = []
+    for k in range(20):
+        passage = prose(100 + k, 56, "abcdefghijklmnopqrstuvwxyz").split()
+        edited = [*passage[:4], "changed", *passage[5:51], "altered", *passage[52:]]
+        texts += [f"{prose(200 + k, 60)} {' '.join(passage)} {prose(300 + k, 60)}", f"{prose(400 + k, 30)} {' '.join(edited)} {prose(500 + k, 30)}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.shared_passages(frame).collect()
+    assert {frozenset((r.doc_id, r.other_doc_id)) for r in found} == {frozenset((2 * k, 2 * k + 1)) for k in range(20)}
+    assert all(r.words >= 56 and r.similarity > 0.9 for r in found)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     source = np.random.default_rng(3)
     for _ in range(50):
