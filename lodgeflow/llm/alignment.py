@@ -12,8 +12,8 @@ vector as long as the vocabulary.  Only other pairs are shuffled.
 
 The counts then come back to the documents.  The most frequent pairs go to every
 task as one table, whose size is bounded (``known_pairs``).  Documents are joined with the
-rest, of which none is frequent.  Words are encoded once per block of texts: neither
-vocabulary has a token across a space between two visible characters.
+rest, of which none is frequent.  Texts are encoded once, and words once per block of
+texts: neither vocabulary has a token across a space between two visible characters.
 
 Odd rows: a null or empty text has no tokens, nor has one that B cannot spell (such
 as one with U+2581, which B reads as a space).  Names of special tokens are plain text.
@@ -32,6 +32,8 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +43,12 @@ from lodgeflow.llm.tables import written
 from lodgeflow.llm.tokenizing import WORD_PATTERN, read_vocabulary
 
 KNOWN_PAIRS = 1 << 20
-_BLOCK_CHARS = 1 << 22
+_BLOCK_CHARS = 1 << 21
 _LINE_WORDS = 1000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# A space that is not between two visible characters.
+_WHITE = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_ODD_SPACE = f"^ | $| {_WHITE}|{_WHITE} "
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -90,7 +95,8 @@ class Aligned:
 def _encoded(words: list[str], enc: Encoders) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The words that B can spell, and the ids of both sides, end to end."""
     edged = [w for w in words if w[0].isspace() or w[-1].isspace()]
-    inner = list(set(words).difference(edged))
+    known = set(edged)
+    inner = [w for w in words if w not in known]
     lines = [[w] for w in edged] + [inner[k:k + _LINE_WORDS] for k in range(0, len(inner), _LINE_WORDS)]
     kept, ids_a, ids_b = [], [], []
     while lines:
@@ -103,10 +109,22 @@ def _encoded(words: list[str], enc: Encoders) -> tuple[list[str], np.ndarray, np
             ids_b.append(b)
         elif len(line) > 1:
             lines += [[w] for w in line]
-    flat = [np.fromiter((k for line in ids for k in line), dtype=np.int64) for ids in (ids_a, ids_b)]
+    flat = [np.concatenate([np.zeros(0, dtype=np.int64), *(np.array(line, dtype=np.int64) for line in ids)]) for ids in (ids_a, ids_b)]
     return kept, flat[0], flat[1]
 
 
+def _words(texts: list[str | None]) -> tuple[list[str], list[np.ndarray]]:
+    """The distinct words of some texts, cut at spaces between visible characters, and each text's words."""
+    column = pa.array(texts, pa.string())
+    odd = pc.fill_null(pc.match_substring_regex(column, _ODD_SPACE), False)
+    parts = pc.split_pattern(pc.if_else(pc.or_(odd, pc.equal(column, "")), None, column), " ")
+    others = pa.array([_CUT.split(t) if x else None for t, x in zip(texts, odd.to_pylist(), strict=True)], parts.type)
+    parts = pc.coalesce(parts, others)
+    found = pc.list_flatten(parts).dictionary_encode()
+    lengths = pc.fill_null(pc.list_value_length(parts), 0).to_numpy(zero_copy_only=False)
+    return found.dictionary.to_pylist(), np.split(found.indices.to_numpy().astype(np.int64), np.cumsum(lengths)[:-1])
+
+
 def _distinct(group: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids of each group with their number."""
     both, n = np.unique(group * size + ids, return_counts=True)
@@ -115,8 +133,8 @@ def _distinct(group: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray
 
 def align(texts: list[str | None], enc: Encoders) -> Aligned:
     """Align both encodings of some texts."""
-    split = [_CUT.split(t) if t else [] for t in texts]
-    words, a, b = _encoded(list({w for held in split for w in held}), enc)
+    distinct, held = _words(texts)
+    words, a, b = _encoded(distinct, enc)
     ends = np.cumsum([len(w.encode()) + 1 for w in words], dtype=np.int64)
     ends_a, ends_b = np.cumsum(enc.width_a[a]), np.cumsum(enc.width_b[b])
     cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -145,8 +163,9 @@ def align(texts: list[str | None], enc: Encoders) -> Aligned:
     left = np.repeat(np.arange(len(of_a)), wide)
     right = np.searchsorted(of_b, of_a)[left] + np.arange(len(left)) - np.repeat(np.cumsum(wide) - wide, wide)
 
-    place = {w: k for k, w in enumerate(words)}
-    held = [np.array([place.get(w, -1) for w in line], dtype=np.int64) for line in split]
+    place = dict(zip(words, range(len(words)), strict=True))
+    places = np.array([place.get(w, -1) for w in distinct], dtype=np.int64)
+    held = [places[x] for x in held]
     return Aligned(counts, groups, owner[of_a[left]] if len(cuts) else left, id_a[left] * enc.size_b + id_b[right],
                    n_a[left] * n_b[right], [x if x.min(initial=0) >= 0 else x[:0] for x in held])
 
@@ -161,64 +180,86 @@ def _blocks(texts: list[str | None]) -> Iterator[slice]:
             first, size = k + 1, 0
 
 
-def _pairs_of_texts(found: Aligned, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, entry of the pair table and number of occurrences, for the ``chosen`` entries."""
-    at = np.flatnonzero(chosen)
-    at = at[np.argsort(found.word[at], kind="stable")]
-    n_words = len(found.counts)
+def _pairs_of_texts(found: Aligned, codes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of each text, by text, with their number of links; ``codes`` bounds the codes."""
+    order = np.argsort(found.word, kind="stable")
+    n_words = max(len(found.counts), 1)
     texts = np.repeat(np.arange(len(found.texts)), [len(x) for x in found.texts])
-    both, n = np.unique(texts * max(n_words, 1) + np.concatenate(found.texts), return_counts=True)
-    text, word = both // max(n_words, 1), both % max(n_words, 1)
-    first = np.searchsorted(found.word[at], word)
-    wide = np.searchsorted(found.word[at], word, side="right") - first
+    both, n = np.unique(texts * n_words + np.concatenate(found.texts), return_counts=True)
+    word = both % n_words
+    first = np.searchsorted(found.word[order], word)
+    wide = np.searchsorted(found.word[order], word, side="right") - first
     row = np.repeat(np.arange(len(both)), wide)
-    entry = at[first[row] + np.arange(len(row)) - np.repeat(np.cumsum(wide) - wide, wide)]
-    return text[row], entry, n[row]
+    entry = order[first[row] + np.arange(len(row)) - np.repeat(np.cumsum(wide) - wide, wide)]
+    text, code, times = both[row] // n_words, found.code[entry], found.links[entry] * n[row]
+    order = np.argsort(text * codes + code)
+    text, code, times = text[order], code[order], times[order]
+    new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (code[1:] != code[:-1])][:len(text)])
+    return text[new], code[new], np.add.reduceat(times, new) if len(new) else times
+
+
+def _lists(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int64()))
+
+
+def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).flatten().to_numpy()
 
 
-def _texts(batch: pd.DataFrame) -> list[str | None]:
-    return [t if isinstance(t, str) else None for t in batch["text"]]
+def token_links(documents: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
+    """One row per document: its counts and groups, and its distinct pairs (``codes``) with their links (``times``)."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enc = _encoders(ranks, pieces)
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for part in _blocks(texts):
+                found = align(texts[part], enc)
+                counts = np.array([found.counts[x].sum(axis=0) for x in found.texts])
+                digests = [hashlib.sha256("".join(map(found.groups.__getitem__, x.tolist()))[:-1].encode()).hexdigest()
+                           if len(x) else "" for x in found.texts]
+                text, code, times = _pairs_of_texts(found, enc.size_a * enc.size_b)
+                starts = np.searchsorted(text, np.arange(len(found.texts) + 1))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id")[part.start:part.stop], **dict(zip(_COUNTS, counts.T, strict=True)),
+                    "groups_sha256": digests, "codes": _lists(starts, code), "times": _lists(starts, times)})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, {', '.join(f'{c} long' for c in _COUNTS)}, groups_sha256 string, codes array<long>, times array<long>")
 
 
 @dataclass
 class PairCounts:
-    """Corpus-wide counts: pairs of the same bytes by A id, all others, and the highest of each A id."""
+    """In how many documents pairs are linked: those of the identity map by A id, and all others."""
 
     same: np.ndarray
-    best: np.ndarray
+    best: np.ndarray        # the highest count of each A id
     others: DataFrame       # code, n
 
 
-def count_pairs(documents: DataFrame, ranks: bytes, pieces: bytes) -> PairCounts:
-    """In how many documents each pair of tokens is linked."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        enc = _encoders(ranks, pieces)
-        same = np.zeros(enc.size_a, dtype=np.int64)
+def count_pairs(links: DataFrame, identity: np.ndarray, size_b: int) -> PairCounts:
+    """Count the documents of each pair; ``identity`` maps A ids to B ids of the same bytes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        same = np.zeros(len(identity), dtype=np.int64)
         for batch in batches:
-            texts = _texts(batch)
-            for part in _blocks(texts):
-                found = align(texts[part], enc)
-                codes, code = np.unique(found.code, return_inverse=True)
-                text, entry, _ = _pairs_of_texts(found, np.ones(len(code), dtype=bool))
-                seen = np.bincount(np.unique(text * max(len(codes), 1) + code[entry]) % max(len(codes), 1), minlength=len(codes))
-                exact = enc.same[codes // enc.size_b] == codes % enc.size_b
-                same[codes[exact] // enc.size_b] += seen[exact]
-                yield pd.DataFrame({"a": -1, "code": codes[~exact], "n": seen[~exact]})
+            codes, n = np.unique(_flat(batch, "codes"), return_counts=True)
+            exact = identity[codes // size_b] == codes % size_b
+            same[codes[exact] // size_b] += n[exact]
+            yield pa.RecordBatch.from_pydict({"a": np.full(len(codes), -1)[~exact], "code": codes[~exact], "n": n[~exact]})
         at = np.flatnonzero(same)
-        yield pd.DataFrame({"a": at, "code": -1, "n": same[at]})
+        yield pa.RecordBatch.from_pydict({"a": at, "code": np.full(len(at), -1), "n": same[at]})
 
-    found = written(documents.select("text").mapInPandas(count, "a int, code long, n long")
+    found = written(links.select("codes").mapInArrow(count, "a long, code long, n long")
                     .groupBy("a", "code").agg(F.sum("n").alias("n")), "token-pairs")
-    enc = _encoders(ranks, pieces)
 
     def vector(rows: DataFrame) -> np.ndarray:
         """At most one row for each entry of the vocabulary."""
-        table, out = rows.toPandas(), np.zeros(enc.size_a, dtype=np.int64)
+        table, out = rows.toPandas(), np.zeros(len(identity), dtype=np.int64)
         out[table["a"].to_numpy(dtype=np.int64)] = table["n"]
         return out
 
     same, others = vector(found.filter("a >= 0").select("a", "n")), found.filter("a < 0").select("code", "n")
-    best = vector(others.groupBy(F.expr(f"code div {enc.size_b}").alias("a")).agg(F.max("n").alias("n")))
+    best = vector(others.groupBy(F.expr(f"code div {size_b}").alias("a")).agg(F.max("n").alias("n")))
     return PairCounts(same, np.maximum(same, best), others)
 
 
@@ -242,52 +283,44 @@ def align_vocabularies(documents: DataFrame, ranks: bytes, pieces: bytes, known_
     ``count_sum`` adds up the counts of all links.  ``groups_sha256`` is a digest of
     all groups.  ``ranks`` and ``pieces`` are the contents of the vocabulary files.
     """
-    counts = count_pairs(documents, ranks, pieces)
+    spark = documents.sparkSession
+    enc = _encoders(ranks, pieces)
+    identity, size_b = enc.same, enc.size_b
+    links = written(token_links(documents, ranks, pieces).withColumn("_row", F.monotonically_increasing_id()), "token-links")
+    counts = count_pairs(links, identity, size_b)
     least = _least_known(counts.others, known_pairs)
     table = counts.others.filter(F.col("n") >= least).toPandas().sort_values("code")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (counts.same, counts.best, table["code"].to_numpy(dtype=np.int64), table["n"].to_numpy(dtype=np.int64)))
+    # A last code that no pair has keeps searches inside the table.
+    known = spark.sparkContext.broadcast((identity, counts.same, counts.best, np.append(table["code"].to_numpy(dtype=np.int64), -1),
+                                          np.append(table["n"].to_numpy(dtype=np.int64), 0)))
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        enc = _encoders(ranks, pieces)
-        same, best, codes, seen = shared.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identity, same, best, listed, seen = known.value
         for batch in batches:
-            texts, ids = _texts(batch), batch["doc_id"]
-            for part in _blocks(texts):
-                found = align(texts[part], enc)
-                a, b = found.code // enc.size_b, found.code % enc.size_b
-                at = np.minimum(np.searchsorted(codes, found.code), max(len(codes) - 1, 0))
-                listed = codes[at] == found.code if len(codes) else np.zeros(len(a), dtype=bool)
-                exact = enc.same[a] == b
-                n = np.where(exact, same[a], seen[at] if len(codes) else 0) * (exact | listed)
-                values = np.zeros((len(found.counts), 6), dtype=np.int64)
-                values[:, :4] = found.counts
-                np.add.at(values[:, 4], found.word, found.links * ((n == best[a]) & (n > 0)))
-                np.add.at(values[:, 5], found.word, found.links * n)
-                out = pd.DataFrame([values[x].sum(axis=0) for x in found.texts], columns=[*_COUNTS, "n_best", "count_sum"])
-                out["groups_sha256"] = [
-                    hashlib.sha256("".join(map(found.groups.__getitem__, x.tolist()))[:-1].encode()).hexdigest() if len(x) else ""
-                    for x in found.texts]
-                text, entry, times = _pairs_of_texts(found, ~exact & ~listed)
-                cuts = np.searchsorted(text, np.arange(1, len(found.texts)))
-                out["codes"] = np.split(found.code[entry], cuts)
-                out["times"] = np.split(found.links[entry] * times, cuts)
-                out.insert(0, "doc_id", ids.iloc[part].to_numpy())
-                yield out
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = (f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-              "groups_sha256 string, codes array<long>, times array<long>")
-    measured = written(documents.select("doc_id", "text").mapInPandas(measure, schema)
-                       .withColumn("_row", F.monotonically_increasing_id()), "token-links")
-    highest = documents.sparkSession.createDataFrame(
-        pd.DataFrame({"a": np.arange(len(counts.best)), "best": counts.best}), "a long, best long")
-    size_b = _encoders(ranks, pieces).size_b
-    rest = (counts.others.filter(F.col("n") < least).withColumn("a", F.expr(f"code div {size_b}"))
+            code, times = _flat(batch, "codes"), _flat(batch, "times")
+            owner = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("codes")).to_numpy())
+            a = code // size_b
+            at = np.searchsorted(listed[:-1], code)
+            n = np.where(identity[a] == code % size_b, same[a], np.where(listed[at] == code, seen[at], 0))
+            sums = np.zeros((len(batch), 2), dtype=np.int64)
+            np.add.at(sums, owner, np.stack([times * ((n == best[a]) & (n > 0)), times * n], axis=1))
+            rest = np.flatnonzero(n == 0)
+            starts = np.searchsorted(owner[rest], np.arange(len(batch) + 1))
+            yield pa.RecordBatch.from_pydict({
+                **{name: batch.column(name) for name in kept}, "n_best": sums[:, 0], "count_sum": sums[:, 1],
+                "codes": _lists(starts, code[rest]), "times": _lists(starts, times[rest])})
+
+    kept = [c for c in links.columns if c not in ("codes", "times")]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in links.schema if f.name in kept)
+    measured = links.mapInArrow(look_up, f"{schema}, n_best long, count_sum long, codes array<long>, times array<long>")
+    if least <= 1:
+        return measured.select("doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256")
+    measured = written(measured, "token-counts")
+    highest = spark.createDataFrame(pd.DataFrame({"a": np.arange(len(counts.best)), "best": counts.best}), "a long, best long")
+    rare = (counts.others.filter(F.col("n") < least).withColumn("a", F.expr(f"code div {size_b}"))
             .join(F.broadcast(highest), "a").select("code", "n", (F.col("n") == F.col("best")).cast("int").alias("is_best")))
-    added = (measured.filter(F.size("codes") > 0)
-             .select("_row", F.inline(F.arrays_zip("codes", "times"))).withColumnRenamed("codes", "code")
-             .join(rest, "code").groupBy("_row")
+    added = (measured.select("_row", F.inline(F.arrays_zip("codes", "times"))).toDF("_row", "code", "times")
+             .join(rare, "code").groupBy("_row")
              .agg(F.sum(F.col("times") * F.col("is_best")).alias("more_best"), F.sum(F.col("times") * F.col("n")).alias("more")))
     return measured.join(added, "_row", "left").select(
         "doc_id", *_COUNTS, (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
