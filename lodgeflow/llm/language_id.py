@@ -58,7 +58,7 @@ def ngram_counts(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray
             letter = (kind == tokens.WORD) | (kind == tokens.SINGLE)
             letter &= ~((codes >= 48) & (codes <= 57))
             text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-            lettered[first:first + len(starts) - 1] = np.bincount(text, letter, len(starts) - 1) > 0
+            lettered[first:first + len(starts) - 1] = np.bincount(text, tokens.letters(codes), len(starts) - 1) > 0
             # Runs of other characters become a single space, which marks word edges.
             kept = letter.copy()
             kept[1:] |= letter[:-1]

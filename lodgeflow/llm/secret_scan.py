@@ -178,10 +178,13 @@ def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", F.element_at(names, m["kind"] + 1), m["start"], m["end"])), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda m: m["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document: counts of the known forms, and all spans as text."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    counts = [F.size(F.filter("known_spans", lambda m, k=k: m["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KNOWN_FORMS)]
+    counts = [_count("known_spans", k).alias(f"n_{name}") for k, name in enumerate(KNOWN_FORMS)]
     return found.select("doc_id", *counts, F.sha2(_listed("known_spans").cast("binary"), 256).alias("base_sha256"),
                         _listed("secret_spans").alias("spans"))

@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.session import scratch_location
 
 
+# Rows and bytes of text that a Python worker is handed at once; several workers share an executor.
+BATCH_CONF = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": "8388608"}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python workers in small batches meanwhile."""
+    before = {name: spark.conf.get(name, None) for name in BATCH_CONF}
+    for name, value in BATCH_CONF.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back from there.
 
@@ -15,7 +38,8 @@ def written(df: DataFrame, label: str) -> DataFrame:
     the stages before, since every executor can read the written files.
     """
     location = scratch_location(df.sparkSession, label)
-    df.write.parquet(location)
+    with small_batches(df.sparkSession):
+        df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

@@ -50,6 +50,21 @@ def character_tables() -> tuple[np.ndarray, np.ndarray]:
     return kinds, lower
 
 
+@functools.cache
+def _letter_table() -> np.ndarray:
+    return np.array([unicodedata.category(chr(code))[0] == "L" for code in range(1 << 16)])
+
+
+def letters(codes: np.ndarray) -> np.ndarray:
+    """Which characters are letters; digits, marks and symbols such as emoji are none."""
+    found = _letter_table()[np.minimum(codes, 0xFFFF)]
+    wide = codes > 0xFFFF
+    if wide.any():
+        kinds, at = np.unique(codes[wide], return_inverse=True)
+        found[wide] = np.array([unicodedata.category(chr(code))[0] == "L" for code in kinds])[at]
+    return found
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
