@@ -48,3 +48,15 @@ def assign_surrogate_keys(df: DataFrame, id_column: str, order_by: list[str | Co
     within = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _POSITION_BITS)
     new_id = (F.lit(start).cast("long") + offset + within + F.lit(1)).cast("long")
     return ranked.withColumn(id_column, new_id).drop("_part", "_pos")
+
+
+def number_within(df: DataFrame, group: str, order_by: list[str], number: str, location: str) -> DataFrame:
+    """Number the rows of each group 1, 2, ... in order, even if few groups hold all rows.
+
+    A window would bring a whole group into one task.  Here all rows are numbered in
+    (group, order) with many tasks, and each group's first number is then taken off.
+    The order must be total within a group, and groups are never null.
+    """
+    ranked = assign_surrogate_keys(df, "_rank", [group, *order_by], 0, location)
+    first = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, group).withColumn(number, F.col("_rank") - F.col("_first") + 1).drop("_rank", "_first")

@@ -147,11 +147,10 @@ def candidates(table: str, feeds: dict[str, DataFrame]) -> DataFrame:
         return feeds["staff_feed"]
     if table == "applications":
         return assignment_rows(events)
-    with_assignment = assignment_rows(events).filter(C("assignment_code").isNotNull())
     if table == "room_assignments":
-        return with_assignment.withColumnRenamed("assigned_by_staff_code", "staff_code")
+        return assignment_rows(events).withColumnRenamed("assigned_by_staff_code", "staff_code")
     if table == "payments":
-        return with_assignment
+        return assignment_rows(events).filter(C("assignment_code").isNotNull())
     if table == "maintenance_requests":
         return maintenance_rows(events).select(
             "feed_date", "maintenance_code",
@@ -186,8 +185,10 @@ class OperationalLoad:
 
     @property
     def unresolved(self) -> DataFrame:
+        """Event rows dropped for a missing parent; plain applications lack no assignment."""
         frames = [self.outcomes[t].unresolved for t in
                   ("applications", "room_assignments", "payments", "maintenance_requests")]
+        frames[1] = frames[1].filter(C("code").isNotNull())
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

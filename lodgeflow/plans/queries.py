@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
-from lodgeflow.plans import audits, incremental, reports
+from lodgeflow.plans import audits, incremental, reconcile, reports, stays
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.operational import summary as operational_summary
 from lodgeflow.plans.pipeline import pipeline_for
@@ -218,6 +218,35 @@ def approx_current_occupancy(spark: SparkSession, folder: str) -> DataFrame:
         CURRENT_OCCUPANCY_DATE)
 
 
+# --- stays and reconciliation -----------------------------------------------
+
+def bed_day_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """How full the dormitories are each month, from every day of every stay."""
+    ops = pipeline_for(spark, folder).operational("room_assignments")
+    return stays.bed_day_occupancy(ops.table("rooms"), ops.table("dormitories"), ops.table("room_assignments"))
+
+
+def stays_by_room_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stay under the terms that its room had when it began."""
+    p = pipeline_for(spark, folder)
+    return stays.stays_by_room_version(p.operational("room_assignments").table("room_assignments"), p.room_replay())
+
+
+def allocate_rooms(spark: SparkSession, folder: str) -> DataFrame:
+    """A room for each waiting student, on the day of the latest events delivery."""
+    p = pipeline_for(spark, folder)
+    ops = p.operational("room_assignments")
+    as_of = p.feeds["housing_events"].agg(F.max("feed_date")).first()[0] or WAREHOUSE_AS_OF
+    return stays.allocate_rooms(ops.table("applications"), ops.table("room_assignments"), ops.table("rooms"), as_of,
+                                scratch_location(spark, "allocation"))
+
+
+def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every delivered feed row."""
+    p = pipeline_for(spark, folder)
+    return reconcile.reconcile_load(p.operational(), p.feeds)
+
+
 # --- incremental runs ---------------------------------------------------------
 
 SINGLE_DELIVERY = dt.date(2025, 6, 3)

@@ -113,7 +113,7 @@ OPERATIONAL_CTES = ",".join([
           "AND length(application_code) <= 20"),
     _load("room_assignments",
           "SELECT *, assigned_by_staff_code AS staff_code FROM housing_events "
-          "WHERE row_type = 'assignment' AND assignment_code IS NOT NULL",
+          "WHERE row_type = 'assignment'",
           "assignment_code",
           ["assignment_code", "application_code", "room_code", "staff_code", "assigned_from",
            "assigned_to"],
@@ -193,7 +193,7 @@ UNRESOLVED_EVENT_ROWS = _with(
     "u AS (" + " UNION ALL ".join(
         f"SELECT * FROM {t}_unresolved" for t in
         ["applications", "room_assignments", "payments", "maintenance_requests"])
-    + ")\nSELECT * FROM u")
+    + ")\nSELECT * FROM u WHERE NOT (table_name = 'room_assignments' AND record_code IS NULL)")
 
 # --- warehouse --------------------------------------------------------------
 
@@ -525,3 +525,66 @@ FROM (SELECT {c}, count(*) AS n FROM {t}_final WHERE {c} IS NOT NULL GROUP BY {c
                  ("room_assignments", "application_code"),
                  ("payments", "payment_code"), ("maintenance_requests", "maintenance_code")])
     + ")\nSELECT * FROM out")
+
+
+# --- stays and reconciliation -------------------------------------------------
+
+# Every stay is expanded into days here.
+BED_DAY_OCCUPANCY = _with("""
+homes AS (SELECT r.room_code, r.capacity, d.dorm_name FROM rooms_final r JOIN dormitories_final d USING (dorm_code)),
+days AS (
+  SELECT room_code, CAST(unnest(generate_series(assigned_from::TIMESTAMP, assigned_to::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM room_assignments_final),
+levels AS (SELECT room_code, day, count(*) AS n FROM days GROUP BY ALL),
+used AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, dorm_name, sum(n) AS stay_days,
+         sum(greatest(n - capacity, 0)) AS excess_days
+  FROM levels JOIN homes USING (room_code) GROUP BY ALL),
+beds AS (SELECT dorm_name, sum(capacity) AS beds FROM homes GROUP BY dorm_name),
+sized AS (SELECT *, CAST(beds * day(last_day(month)) AS BIGINT) AS bed_days FROM used JOIN beds USING (dorm_name))
+SELECT month, dorm_name, CAST(stay_days AS BIGINT) AS stay_days, CAST(excess_days AS BIGINT) AS excess_days, bed_days,
+       CAST(CAST((20000 * (stay_days - excess_days) + bed_days) // (2 * bed_days) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2)) AS occupancy_rate
+FROM sized""")
+
+ALLOCATE_ROOMS = _with("""
+as_of AS (SELECT max(feed_date) AS day FROM housing_events),
+active AS (SELECT a.* FROM room_assignments_final a, as_of WHERE assigned_from <= day AND assigned_to >= day),
+waiting AS (
+  SELECT *, row_number() OVER (PARTITION BY student_code ORDER BY application_date DESC, application_code DESC) AS last
+  FROM applications_final, as_of
+  WHERE application_status = 'Pending' AND application_date <= day
+    AND application_code NOT IN (SELECT application_code FROM room_assignments_final)
+    AND student_code NOT IN (SELECT p.student_code FROM applications_final p JOIN active USING (application_code))),
+queue AS (
+  SELECT student_code, application_code, preferred_room_type AS room_type_name,
+         row_number() OVER (PARTITION BY preferred_room_type ORDER BY application_date, application_code) AS queue_position
+  FROM waiting WHERE last = 1),
+free AS (
+  SELECT room_type_name, room_code, capacity - (SELECT count(*) FROM active a WHERE a.room_code = r.room_code) AS n
+  FROM rooms_final r WHERE room_status = 'Available'),
+beds AS (
+  SELECT room_type_name, room_code, row_number() OVER (PARTITION BY room_type_name ORDER BY room_code) AS queue_position
+  FROM (SELECT room_type_name, room_code, unnest(range(greatest(n, 0))) AS bed FROM free))
+SELECT student_code, application_code, room_type_name, CAST(queue_position AS BIGINT) AS queue_position, room_code
+FROM queue LEFT JOIN beds USING (room_type_name, queue_position)""")
+
+
+def _fate(name: str, code: str) -> str:
+    """The fate of each row of one table, judged row by row."""
+    return f"""SELECT '{name}' AS table_name, r.feed_date, CASE
+      WHEN r.missing IS NOT NULL THEN 'unresolved'
+      WHEN r.broken OR k.feed_date IS NULL THEN 'quarantined'
+      WHEN k.feed_date = (SELECT max(feed_date) FROM {name}_kept l WHERE l.{code} = r.{code}) THEN 'current'
+      ELSE 'superseded' END AS fate
+    FROM {name}_rows r LEFT JOIN {name}_kept k ON k.{code} = r.{code} AND k.feed_date = r.feed_date"""
+
+
+_CODES = {"students": "student_code", "dormitories": "dorm_code", "room_types": "room_type_name", "rooms": "room_code",
+          "staff": "staff_code", "applications": "application_code", "room_assignments": "assignment_code",
+          "payments": "payment_code", "maintenance_requests": "maintenance_code"}
+
+RECONCILE_LOAD = _with("fates AS (" + "\n    UNION ALL ".join(_fate(name, code) for name, code in _CODES.items()) + """
+    UNION ALL SELECT 'payments', feed_date, 'unresolved' FROM housing_events WHERE row_type = 'assignment' AND assignment_code IS NULL
+    UNION ALL SELECT 'none', feed_date, 'ignored' FROM housing_events
+      WHERE row_type IS NULL OR row_type NOT IN ('assignment', 'maintenance'))
+SELECT table_name, feed_date, fate, CAST(count(*) AS BIGINT) AS rows FROM fates GROUP BY ALL""")
