@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -229,15 +229,16 @@ def with_parents(*names: str) -> set[str]:
 def load_operational(feeds: dict[str, DataFrame], location: str,
                      previous: dict[str, DataFrame] | None = None,
                      wanted: set[str] | None = None,
-                     done: dict[str, LoadOutcome] | None = None) -> OperationalLoad:
+                     done: dict[str, LoadOutcome] | None = None, history: bool = False) -> OperationalLoad:
     """Apply every delivery in ``feeds`` to ``previous`` (or to empty tables).
 
     ``feeds`` should hold only deliveries not yet applied to ``previous``.
     Each table is written under ``location/<table>`` (a new folder) before its
     children read it.  Only the ``wanted`` tables are loaded (all if None); their
     parents must be among them or ``done`` by an earlier load of the same feeds.
+    With ``history`` all tables keep every row that a delivery loaded, not just two.
     """
-    specs = table_specs()
+    specs = {name: replace(spec, keep_history=history or spec.keep_history) for name, spec in table_specs().items()}
     outcomes: dict[str, LoadOutcome] = dict(done or {})
     loaded: dict[str, DataFrame] = {name: outcome.loaded() for name, outcome in outcomes.items()}
 

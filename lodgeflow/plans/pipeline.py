@@ -21,6 +21,7 @@ from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.operational import OperationalLoad, load_operational, with_parents
 from lodgeflow.session import scratch_location
 from lodgeflow.sources.feeds import read_feeds
+from lodgeflow.sources.store import listed_files
 
 
 class Pipeline:
@@ -79,7 +80,7 @@ class Pipeline:
             return self._replay
 
 
-_PIPELINES: dict[tuple[str, str, frozenset[str]], Pipeline] = {}
+_PIPELINES: dict[tuple[str, str, frozenset[tuple[str, int]]], Pipeline] = {}
 _GUARD = threading.Lock()
 
 
@@ -88,7 +89,7 @@ def pipeline_for(spark: SparkSession, folder: str) -> Pipeline:
 
     Once files are added or replaced by others, a new pipeline reads them.
     """
-    files = frozenset(f for feed in read_feeds(spark, folder).values() for f in feed.inputFiles())
+    files = frozenset(f for feed in schemas.FEEDS for f in listed_files(spark, f"{folder.rstrip('/')}/{feed}.parquet"))
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), files)
     with _GUARD:
         if key not in _PIPELINES:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
-from lodgeflow.plans import audits, incremental, reconcile, reports, stays
+from lodgeflow.plans import audits, incremental, reconcile, reports, stays, yearly
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.operational import summary as operational_summary
 from lodgeflow.plans.pipeline import pipeline_for
@@ -281,6 +281,11 @@ def refresh_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
         pipeline_for(spark, folder).feeds, SINGLE_DELIVERY, scratch_location(spark, "refresh-after"))
 
 
+def refresh_existing_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each yearly refresh of one warehouse added and changed, per table."""
+    return yearly.refresh_repeatedly(_feeds(spark, folder), scratch_location(spark, "yearly"))
+
+
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load, refresh and publish: row count of every written table."""
     p = pipeline_for(spark, folder)

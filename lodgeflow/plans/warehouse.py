@@ -20,6 +20,7 @@ from lodgeflow import schemas
 from lodgeflow.functions import date_key, month_start, null_safe_differs, rounded_ratio, title_case
 from lodgeflow.operators.keys import assign_surrogate_keys
 from lodgeflow.operators.merge import insert_if_absent, scd2_apply, upsert
+from lodgeflow.plans.operational import table_specs
 
 C = F.col
 
@@ -269,8 +270,10 @@ def check_refresh_input(operational: dict[str, DataFrame], dim_room: DataFrame)
     checks |= {f"{table}.{column} is not in {parent}": operational[table].groupBy(column).count().join(
         operational[parent].select(C(REQUIRED_KEYS[parent]).alias(column)), column, "left_anti")
         for table, column, parent in REQUIRED_REFERENCES}
-    checks["rooms break a rule"] = operational["rooms"].filter(
-        ~F.coalesce((C("capacity") >= 1) & (C("monthly_price") >= 0), F.lit(False)))
+    # A rule whose outcome is null holds, as in a table's own constraints.
+    checks |= {f"{table} break a rule": operational[table].filter(F.greatest(
+        *[~F.coalesce(rule.holds, F.lit(True)) for rule in spec.rules], F.lit(False)))
+        for table, spec in table_specs().items() if table in REQUIRED_KEYS}
     checks["dim_room has several current versions of a room"] = repeated(dim_room.filter("is_current"), "room_code")
     with ThreadPoolExecutor(max_workers=4) as pool:
         broken = [name for name, bad in zip(checks, pool.map(lambda df: not df.isEmpty(), checks.values()), strict=True) if bad]

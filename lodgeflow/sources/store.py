@@ -30,6 +30,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def listed_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The files at ``path`` with the times of their last change, without opening them.
+
+    Names are as Spark reports them in a row's file path.  A missing path is an error.
+    """
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+    out = []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            out.append((status.getPath().toUri().toString(), status.getModificationTime()))
+    return out
+
+
 class OperationalStore:
     """Committed versions of the nine operational tables under one root folder."""
 
