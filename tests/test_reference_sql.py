@@ -5,7 +5,6 @@ import os
 import pytest
 
 from lodgeflow.plans import queries, reference_sql
-from lodgeflow.plans.pipeline import Pipeline
 from tests.oracle import compare
 
 NAMES = [n.lower() for n in dir(reference_sql)
@@ -16,10 +15,6 @@ NAMES = [n.lower() for n in dir(reference_sql)
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_jobs_match_reference_sql(spark, dataset):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
-    from lodgeflow.plans import pipeline
-    from lodgeflow.session import scratch_location
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    pipeline._PIPELINES[key] = Pipeline(spark, folder, scratch_location(spark, dataset))
     failures = {}
     for name in NAMES:
         problems = compare(getattr(queries, name)(spark, folder), folder,
