@@ -103,13 +103,15 @@ def one_of(column: str, values: tuple[str, ...]) -> Rule:
 
 def apply_deliveries(spec: TableLoad, candidates: DataFrame,
                      parents: dict[str, DataFrame],
-                     previous: DataFrame | None, location: str) -> LoadOutcome:
+                     previous: DataFrame | None, location: str, last_id: int | None = None) -> LoadOutcome:
     """Apply every delivery in ``candidates`` (with ``feed_date``) to ``previous``.
 
     ``parents`` maps each parent table name to its (code, loaded_on) frame.
     ``previous`` is the table before these deliveries (id and columns), or
     None for an empty table.  The new table is written to ``location`` with
     its side outputs under ``location/_*``; ``location`` must be new.
+    ``previous`` may be the part of a table that holds all codes of these
+    deliveries; ``last_id`` is then the highest id in the whole table.
     """
     spark = candidates.sparkSession
     code = F.col(spec.code)
@@ -176,7 +178,7 @@ def apply_deliveries(spec: TableLoad, candidates: DataFrame,
                               F.lit("unresolved").alias("reason"),
                               F.lit(None).cast("string").alias("rule"), "missing_column")),
         f"{location}/_rejected")
-    table, fresh, changes = _merge(spec, latest, previous, location)
+    table, fresh, changes = _merge(spec, latest, previous, location, last_id)
     rows.unpersist()
     batches.unpersist()
     return LoadOutcome(
@@ -194,7 +196,7 @@ def write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, location: str):
+def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, location: str, last_id: int | None):
     """Upsert the latest rows into the previous table and give new codes ids."""
     spark = latest.sparkSession
     values = [F.col("_row")[c].alias(c) for c in spec.columns]
@@ -215,7 +217,9 @@ def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, locat
     chosen = F.when(present, F.col("_row")).otherwise(F.col("_old"))
     existing = joined.filter(F.col(spec.id_column).isNotNull()).select(
         spec.id_column, *[chosen[c].alias(c) for c in spec.columns])
-    start = previous.agg(F.coalesce(F.max(spec.id_column), F.lit(0)).cast("long")).first()[0]
+    start = last_id
+    if start is None:
+        start = previous.agg(F.coalesce(F.max(spec.id_column), F.lit(0)).cast("long")).first()[0]
     fresh = joined.filter(F.col(spec.id_column).isNull()).select(
         *values, F.col("_first").alias("_loaded_on"))
     numbered = assign_surrogate_keys(fresh, spec.id_column, ["_loaded_on", spec.code],

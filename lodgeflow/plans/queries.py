@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
-from lodgeflow.plans import audits, incremental, reconcile, reports, stays, yearly
+from lodgeflow.plans import audits, fact_updates, incremental, operational, reconcile, reports, stays, yearly
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.operational import summary as operational_summary
 from lodgeflow.plans.pipeline import pipeline_for
 from lodgeflow.session import scratch_location
+from lodgeflow.sources.parts import PartitionedTables
 
 C = F.col
 
@@ -286,6 +287,23 @@ def refresh_existing_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.refresh_repeatedly(_feeds(spark, folder), scratch_location(spark, "yearly"))
 
 
+def update_fact_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the monthly occupancy fact that each delivery added, changed and removed."""
+    location = scratch_location(spark, "fact-updates")
+    loaded = operational.load_operational(_feeds(spark, folder), f"{location}/load", wanted=operational.with_parents("payments"), history=True)
+    log = fact_updates.update_fact({name: outcome.history for name, outcome in loaded.outcomes.items()}, f"{location}/log")
+    return fact_updates.changes_by_month(log)
+
+
+def rewrite_changed_parts(spark: SparkSession, folder: str, delivery: dt.date = SINGLE_DELIVERY, parts: int = 64) -> DataFrame:
+    """Which parts of the stored operational tables one delivery rewrites."""
+    feeds, location = _feeds(spark, folder), scratch_location(spark, "parts")
+    before, now = delivery - dt.timedelta(days=1), operational.select_deliveries(feeds, through=delivery)
+    store = PartitionedTables(spark, f"{location}/store")
+    store.create(operational.load_operational(operational.select_deliveries(feeds, through=before), f"{location}/load").tables, parts)
+    return store.apply(operational.select_deliveries(now, after=before))
+
+
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load, refresh and publish: row count of every written table."""
     p = pipeline_for(spark, folder)

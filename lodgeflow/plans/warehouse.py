@@ -170,8 +170,8 @@ def occupancy_room_months(rooms: DataFrame, assignments: DataFrame,
                     F.coalesce("monthly_revenue", F.lit(0)).alias("monthly_revenue")))
 
 
-def occupancy_measures(room_months: DataFrame) -> DataFrame:
-    """Add free beds and the rate (exact, rounded half away from zero)."""
+def occupancy_measures(room_months: DataFrame, *keep: str) -> DataFrame:
+    """Add free beds and the rate (exact, rounded half away from zero); other columns to ``keep`` come last."""
     rate = rounded_ratio(C("occupied_beds") * 100, C("capacity"), 2, schemas.MEAN)
     return room_months.select(
         date_key(C("month")).alias("date_key"), "dorm_code", "room_code",
@@ -179,7 +179,7 @@ def occupancy_measures(room_months: DataFrame) -> DataFrame:
         C("capacity").alias("room_capacity"),
         F.greatest(C("capacity") - C("occupied_beds"), F.lit(0)).cast("int").alias("available_beds"),
         rate.alias("occupancy_rate"),
-        C("monthly_revenue").cast(schemas.MONEY_SUM).alias("monthly_revenue"))
+        C("monthly_revenue").cast(schemas.MONEY_SUM).alias("monthly_revenue"), *keep)
 
 
 def current_rooms(dim_room: DataFrame, rooms: DataFrame) -> DataFrame:

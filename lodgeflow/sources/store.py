@@ -45,6 +45,16 @@ def listed_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def write_by(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``df`` to a new ``path`` with a folder per value of ``column``, and read it back.
+
+    Rows of one value are brought together, so that there are few files; a very frequent
+    value is spread over several tasks.
+    """
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 class OperationalStore:
     """Committed versions of the nine operational tables under one root folder."""
 
