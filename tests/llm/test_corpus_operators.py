@@ -117,6 +117,20 @@ def test_passages_with_edits_are_found(spark):
     assert 0.95 < found[0].similarity < 1
 
 
+def test_passages_whose_parts_occur_earlier_elsewhere_are_found(spark):
+    # Two documents share 60 words, and each part of these occurs in an earlier document of its own.
+    texts, wanted = [], set()
+    for k, cuts in enumerate([(30,), (25,), (35,), (20, 40), (15, 30, 45)] * 4):
+        passage = prose(1000 + k, 60, "abcdefghijklmnopqrstuvwxyz").split()
+        for j, (a, b) in enumerate(zip((0, *cuts), (*cuts, 60), strict=True)):
+            texts.append(f"{prose(2000 + 10 * k + j, 50)} {' '.join(passage[a:b])} {prose(3000 + 10 * k + j, 50)}")
+        wanted.add((len(texts) + 1, len(texts)))
+        texts += [f"{prose(4000 + 2 * k + j, 40)} {' '.join(passage)} {prose(5000 + 2 * k + j, 40)}" for j in range(2)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {(r.doc_id, r.other_doc_id): r for r in passages.shared_passages(frame).collect()}
+    assert found.keys() == wanted and all(r.words >= 60 and r.similarity > 0.95 for r in found.values())
+
+
 def test_short_passages_with_edits_near_their_ends_are_found(spark):
     texts = []
     for k in range(20):
