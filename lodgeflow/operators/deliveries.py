@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import null_safe_differs
@@ -62,7 +62,8 @@ class TableLoad:
     columns: list[str]
     parents: list[Parent] = field(default_factory=list)
     rules: list[Rule] = field(default_factory=list)
-    keep_history: bool = False   # also write every kept (code, delivery) row
+    keep_history: bool = False   # also offer every kept (code, delivery) row
+    few_codes: bool = False      # many rows share each code: combine equal ones before they meet
 
 
 @dataclass
@@ -77,6 +78,7 @@ class LoadOutcome:
     code: str
     incremental: bool
     history: DataFrame | None = None   # feed_date and columns of every kept batch row
+    batches: DataFrame | None = None   # feed_date, columns, _times, _conflict and _last of every distinct valid row
 
     def loaded(self) -> DataFrame:
         """(code, loaded_on): from which delivery on each code resolves for children."""
@@ -113,7 +115,6 @@ def apply_deliveries(spec: TableLoad, candidates: DataFrame,
     ``previous`` may be the part of a table that holds all codes of these
     deliveries; ``last_id`` is then the highest id in the whole table.
     """
-    spark = candidates.sparkSession
     code = F.col(spec.code)
     rows = candidates.select("feed_date", *spec.columns)
 
@@ -132,67 +133,53 @@ def apply_deliveries(spec: TableLoad, candidates: DataFrame,
                               for r in spec.rules])
     else:
         broken = F.lit(None).cast("string")
-    # Every later step reads these annotated rows; keep them for this table only.
-    rows = rows.withColumn("_rule", F.when(F.col("_missing").isNull(), broken)).persist()
-    unresolved = rows.filter(F.col("_missing").isNotNull()).select(
-        F.lit(spec.table).alias("table_name"), "feed_date",
-        code.alias("code"), F.col("_missing").alias("missing_column"))
-    resolved = rows.filter(F.col("_missing").isNull())
-
-    # 2. Row rules: the first broken rule is recorded.
-    rule_breakers = resolved.filter(F.col("_rule").isNotNull()).select(
-        F.lit(spec.table).alias("table_name"), "feed_date", code.alias("code"),
-        F.lit("rule").alias("reason"), F.col("_rule").alias("rule"))
-    good = resolved.filter(F.col("_rule").isNull()).select("feed_date", *spec.columns)
-
-    # 3. One row per code and delivery; two different rows are a conflict.
-    #    min/max of the row struct is a partial (map-side) aggregate, so a hot
-    #    code never gathers its rows into one task.
-    row = F.struct(*spec.columns)
-    batches = good.groupBy(spec.code, "feed_date").agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    differs = null_safe_differs(
-        [F.col("_lo")[c] for c in spec.columns], [F.col("_hi")[c] for c in spec.columns])
-    batches = batches.withColumn("_conflict", differs).persist()
-    conflict_keys = batches.filter("_conflict").select(spec.code, "feed_date")
-    conflicts = good.join(conflict_keys, [spec.code, "feed_date"], "left_semi").select(
+    # Every later step reads these annotated rows from files, each only the columns it needs.
+    rows = write_read(rows.select("feed_date", *spec.columns, "_missing", F.when(F.col("_missing").isNull(), broken).alias("_rule")),
+                      f"{location}/_judged")
+    bad = F.col("_missing").isNotNull() | F.col("_rule").isNotNull()
+
+    # 2. Rows without a parent, and rule breakers with the first broken rule.
+    rejected = rows.filter(bad).select(
         F.lit(spec.table).alias("table_name"), "feed_date", code.alias("code"),
-        F.lit("conflict").alias("reason"), F.lit("conflict").alias("rule"))
-    quarantine = rule_breakers.unionByName(conflicts)
+        F.when(F.col("_missing").isNull(), "rule").otherwise("unresolved").alias("reason"),
+        F.col("_rule").alias("rule"), F.col("_missing").alias("missing_column"))
 
+    # 3. Identical rows count once; two different rows of a code in one delivery are a conflict.
     # 4. Latest kept delivery wins; the first kept delivery makes the code visible.
-    kept = batches.filter(~F.col("_conflict"))
-    latest = kept.groupBy(spec.code).agg(
-        F.max_by("_lo", "feed_date").alias("_row"),
-        F.min("feed_date").alias("_first"))
-
-    history = None
-    if spec.keep_history:
-        history = write_read(
-            kept.select("feed_date", *[F.col("_lo")[c].alias(c) for c in spec.columns]),
-            f"{location}/_history")
+    #    All of this looks at one code at a time, so the rows move once.
+    good = rows.filter(~bad).select("feed_date", *spec.columns)
+    if not spec.few_codes:
+        good = good.repartition(spec.code)
+    counted = good.groupBy("feed_date", *spec.columns).agg(F.count(F.lit(1)).alias("_times"))
+    in_batch, by_code = Window.partitionBy(spec.code, "feed_date"), Window.partitionBy(spec.code)
+    kept_on = F.when(~F.col("_conflict"), F.col("feed_date"))
+    batches = write_read(
+        counted.withColumn("_conflict", F.count(F.lit(1)).over(in_batch) > 1)
+        .withColumns({"_first": F.min(kept_on).over(by_code), "_latest": F.max(kept_on).over(by_code)})
+        .withColumn("_last", F.coalesce(kept_on == F.col("_latest"), F.lit(False))).drop("_latest"),
+        f"{location}/_batches")
+    conflicts = batches.filter("_conflict").select(
+        F.lit(spec.table).alias("table_name"), "feed_date", code.alias("code"),
+        F.lit("conflict").alias("reason"), F.lit("conflict").alias("rule"), F.lit(None).cast("string").alias("missing_column"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop("col")
+    latest = batches.filter("_last").select(spec.code, F.struct(*spec.columns).alias("_row"), "_first")
+
+    history = batches.filter("not _conflict").select("feed_date", *spec.columns) if spec.keep_history else None
     # Quarantined and unresolved rows are one side output, written in one pass.
-    rejected = write_read(
-        quarantine.withColumn("missing_column", F.lit(None).cast("string")).unionByName(
-            unresolved.select("table_name", "feed_date", "code",
-                              F.lit("unresolved").alias("reason"),
-                              F.lit(None).cast("string").alias("rule"), "missing_column")),
-        f"{location}/_rejected")
+    rejected = write_read(rejected.unionByName(conflicts), f"{location}/_rejected")
     table, fresh, changes = _merge(spec, latest, previous, location, last_id)
-    rows.unpersist()
-    batches.unpersist()
     return LoadOutcome(
         table=table, fresh=fresh,
         quarantine=rejected.filter(F.col("reason") != "unresolved").drop("missing_column"),
         unresolved=rejected.filter(F.col("reason") == "unresolved").select(
             "table_name", "feed_date", "code", "missing_column"),
         changes=changes, code=spec.code, incremental=previous is not None,
-        history=history)
+        history=history, batches=batches)
 
 
 def write_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new ``path`` and return a frame reading it back."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

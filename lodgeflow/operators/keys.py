@@ -36,7 +36,7 @@ def assign_surrogate_keys(df: DataFrame, id_column: str, order_by: list[str | Co
               .sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
-    ranked.write.mode("errorifexists").parquet(location)
+    ranked.write.mode("errorifexists").option("compression", "zstd").parquet(location)
     ranked = spark.read.schema(ranked.schema).parquet(location)
     sizes = dict(ranked.groupBy("_part").count().collect())  # <= parts rows
     offsets, running = [], 0

@@ -55,7 +55,8 @@ def table_specs() -> dict[str, TableLoad]:
             ["room_type_name", "capacity"],
             rules=[*not_null("room_type_name", "capacity"),
                    *max_length({"room_type_name": L["room_type_name"]}),
-                   Rule("range:capacity", C("capacity") > 0)]),
+                   Rule("range:capacity", C("capacity") > 0)],
+            few_codes=True),
         "rooms": TableLoad(
             "rooms", "room_code", "room_id",
             ["room_code", "dorm_code", "room_type_name", "floor_number", "capacity",
