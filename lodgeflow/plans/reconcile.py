@@ -5,37 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.plans.operational import OperationalLoad, assignment_rows, candidates, table_specs
+from lodgeflow.operators.deliveries import LoadOutcome
+from lodgeflow.plans.operational import OperationalLoad, assignment_rows
 
 C = F.col
 
 
-def _rows_by_code(load: OperationalLoad, table: str, feeds: dict[str, DataFrame]) -> DataFrame:
-    """Delivered, quarantined and unresolved feed rows of one table per code and delivery."""
-    def counted(df: DataFrame, code: str, kind: str) -> DataFrame:
-        return df.select("feed_date", C(code).alias("code"), F.lit(kind).alias("kind"))
-
-    outcome = load.outcomes[table]
-    rows = (counted(candidates(table, feeds), table_specs()[table].code, "delivered")
-            .unionByName(counted(outcome.quarantine, "code", "quarantined"))
-            .unionByName(counted(outcome.unresolved, "code", "unresolved")))
-    return rows.groupBy("feed_date", "code").agg(
-        *[F.count_if(C("kind") == kind).alias(kind) for kind in ("delivered", "quarantined", "unresolved")])
-
-
-def _fates(by_code: DataFrame, table: str) -> DataFrame:
-    """Rows per delivery and fate; kept rows are current in the last delivery that kept their code."""
-    kept = by_code.withColumn("kept", C("delivered") - C("quarantined") - C("unresolved"))
-    last = (kept.filter("kept > 0").groupBy("code").agg(F.max(F.struct("feed_date", "kept")).alias("last"))
-            .select(C("last.feed_date").alias("feed_date"), C("last.kept").alias("current")))
-    totals = kept.select("feed_date", "quarantined", "unresolved", "kept", F.lit(0).cast("long").alias("current")).unionByName(
-        last.select("feed_date", *[F.lit(0).cast("long").alias(c) for c in ("quarantined", "unresolved", "kept")], "current"))
-    names = ["quarantined", "unresolved", "kept", "current"]
-    return (totals.groupBy("feed_date").agg(*[F.sum(c).alias(c) for c in names])
-            .withColumn("superseded", C("kept") - C("current"))
-            .select(F.lit(table).alias("table_name"), "feed_date", F.inline(F.array(
-                *[F.struct(F.lit(c).alias("fate"), C(c).alias("rows")) for c in ("current", "superseded", "quarantined", "unresolved")])))
-            .filter("rows > 0"))
+def _fates(outcome: LoadOutcome, table: str) -> list[DataFrame]:
+    """Rows per delivery and fate, from what the load noted of its rows; kept rows are current in the last delivery that kept their code."""
+    rejected = (outcome.quarantine.select("feed_date", F.lit("quarantined").alias("fate"), F.lit(1).alias("rows"))
+                .unionByName(outcome.unresolved.select("feed_date", F.lit("unresolved").alias("fate"), F.lit(1).alias("rows"))))
+    kept = outcome.batches.filter("not _conflict").select(
+        "feed_date", F.when(C("_last"), "current").otherwise("superseded").alias("fate"), C("_times").alias("rows"))
+    return [df.groupBy("feed_date", "fate").agg(F.sum("rows").alias("rows")).select(F.lit(table).alias("table_name"), "feed_date", "fate", "rows")
+            for df in (rejected, kept)]
 
 
 def reconcile_load(load: OperationalLoad, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -47,7 +30,7 @@ def reconcile_load(load: OperationalLoad, feeds: dict[str, DataFrame]) -> DataFr
     Per table and delivery, fates add up to the delivered rows.
     """
     events = feeds["housing_events"]
-    parts = [_fates(_rows_by_code(load, table, feeds), table) for table in load.outcomes]
+    parts = [part for table, outcome in load.outcomes.items() for part in _fates(outcome, table)]
     # The load skips payments of rows without an assignment, since their parent is missing.
     unpaid = assignment_rows(events).filter(C("assignment_code").isNull())
     ignored = events.filter(~F.coalesce(C("row_type").isin("assignment", "maintenance"), F.lit(False)))

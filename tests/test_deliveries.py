@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.deliveries import Parent, Rule, TableLoad, apply_deliveries, not_null
-
+from lodgeflow.plans.reconcile import _fates
 
 
 def _specs():
@@ -120,3 +120,15 @@ def test_latest_delivery_sets_nulls_and_unresolved_rows_are_reported(spark, scra
     assert [tuple(r) for r in co.table.collect()] == [(1, "C1", "P1", 7)]
     assert [(r.code, r.missing_column) for r in co.unresolved.collect()] == [("C1", "p_code")]
     assert sorted(r.reason for r in co.quarantine.collect()) == ["conflict", "conflict"]
+
+
+def test_the_load_notes_the_fate_of_every_row(spark, scratch):
+    # Made-up rows: C1 is resent once, then replaced; C2 contradicts itself; C3 has no parent.
+    p = spark.createDataFrame([(DAYS[0], "P1", "a")], "feed_date date, p_code string, label string")
+    c = spark.createDataFrame([(DAYS[0], "C1", "P1", 5), (DAYS[0], "C1", "P1", 5), (DAYS[1], "C1", "P1", 6),
+                               (DAYS[1], "C2", "P1", 1), (DAYS[1], "C2", "P1", 2), (DAYS[1], "C2", "P1", 2),
+                               (DAYS[1], "C3", "P9", 1)], "feed_date date, c_code string, p_code string, amount int")
+    _, co = _load(spark, p, c, scratch)
+    fates = {tuple(r) for part in _fates(co, "children") for r in part.collect()}
+    assert fates == {("children", DAYS[0], "superseded", 2), ("children", DAYS[1], "current", 1),
+                     ("children", DAYS[1], "quarantined", 3), ("children", DAYS[1], "unresolved", 1)}
