@@ -9,6 +9,7 @@ unscaled values: for a non-negative ratio n / d the hundredths are
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,15 +28,10 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2,
     num = numerator.cast("long")
     den = denominator.cast("long")
     magnitude = F.abs(num) * (2 * factor) + den
-    divisor = den * 2
-    # Integer division without doubles: remove the remainder first, so the
-    # decimal quotient is exact.
-    exact_multiple = magnitude - F.pmod(magnitude, divisor)
-    whole = (exact_multiple.cast("decimal(38,0)")
-             / divisor.cast("decimal(38,0)")).cast("long")
+    # A null divisor keeps the division from failing where there is no result.
+    whole = F.call_function("div", magnitude, F.when(den > 0, den * 2))
     signed = F.when(num < 0, -whole).otherwise(whole)
-    value = (signed.cast("decimal(38,0)") / F.lit(factor).cast("decimal(38,0)")).cast(dtype)
-    return F.when(den > 0, value)
+    return (signed * F.lit(Decimal(1).scaleb(-scale))).cast(dtype)
 
 
 def rounded_mean_2dp(values: Column, dtype: T.DecimalType = T.DecimalType(10, 2)) -> Column:

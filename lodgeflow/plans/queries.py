@@ -206,7 +206,7 @@ def overbooked_room_months(spark: SparkSession, folder: str) -> DataFrame:
     ops, w = p.operational(), _warehouse(spark, folder)
     months = wh.occupancy_measures(wh.moved_in_room_months(
         wh.current_rooms(w["dim_room"], ops.table("rooms")),
-        ops.table("room_assignments"), ops.table("payments")))
+        wh.monthly_move_ins(ops.table("room_assignments"), ops.table("payments"))))
     return months.filter(C("occupied_beds") > C("room_capacity")).select(
         "date_key", "dorm_code", "room_code", "occupied_beds", "room_capacity",
         (C("occupancy_rate") >= wh.RATE_LIMIT).alias("overflow"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas
 from lodgeflow.functions import date_key, month_start, null_safe_differs, rounded_ratio, title_case
+from lodgeflow.operators.deliveries import write_read
 from lodgeflow.operators.keys import assign_surrogate_keys
 from lodgeflow.operators.merge import insert_if_absent, scd2_apply, upsert
 from lodgeflow.plans.operational import table_specs
@@ -146,28 +147,31 @@ def monthly_move_ins(assignments: DataFrame, payments: DataFrame) -> DataFrame:
                  F.sum("amount_paid").alias("monthly_revenue")))
 
 
-def moved_in_room_months(rooms: DataFrame, assignments: DataFrame,
-                         payments: DataFrame) -> DataFrame:
+def moved_in_room_months(rooms: DataFrame, move_ins: DataFrame) -> DataFrame:
     """The rows of ``occupancy_room_months`` that have move-ins, without building its grid."""
     return (rooms.select("room_code", "dorm_code", "capacity")
-            .join(monthly_move_ins(assignments, payments), "room_code", "inner"))
+            .join(move_ins, "room_code", "inner"))
 
 
 def occupancy_room_months(rooms: DataFrame, assignments: DataFrame,
-                          payments: DataFrame) -> DataFrame:
+                          move_ins: DataFrame) -> DataFrame:
     """Every room in every month some stay starts, with move-in beds and revenue.
 
-    ``rooms`` has room_code, dorm_code and capacity.  Payments are aggregated per
-    (month, room) before meeting the room grid.
+    ``rooms`` has room_code, dorm_code and capacity, ``move_ins`` the rows of
+    ``monthly_move_ins``.  A room meets all its months with move-ins at once and
+    is expanded over the months afterwards, so the grid itself is never shuffled.
     """
     # One date per month in which a stay starts: a calendar-bounded list.
     starts = assignments.select(month_start(C("assigned_from")).alias("month")).distinct().collect()
-    months = F.array(*[F.lit(r.month) for r in sorted(starts) if r.month is not None]).cast("array<date>")
-    grid = rooms.select("room_code", "dorm_code", "capacity", F.explode(months).alias("month"))
-    return (grid.join(monthly_move_ins(assignments, payments), ["month", "room_code"], "left")
-            .select("month", "room_code", "dorm_code", "capacity",
-                    F.coalesce("occupied_beds", F.lit(0)).alias("occupied_beds"),
-                    F.coalesce("monthly_revenue", F.lit(0)).alias("monthly_revenue")))
+    months = F.array(*[F.lit(m) for m in sorted(r.month for r in starts if r.month is not None)]).cast("array<date>")
+    row = F.struct("month", "occupied_beds", F.coalesce("monthly_revenue", F.lit(0)).cast(schemas.MONEY_SUM).alias("monthly_revenue"))
+    by_room = move_ins.filter(C("month").isNotNull()).groupBy("room_code").agg(F.collect_list(row).alias("_moved"))
+    moved = F.coalesce("_moved", F.array().cast(by_room.schema["_moved"].dataType))
+    empty = F.transform(F.array_except(months, F.transform(moved, lambda m: m["month"])), lambda month: F.struct(
+        month.alias("month"), F.lit(0).cast("long").alias("occupied_beds"), F.lit(0).cast(schemas.MONEY_SUM).alias("monthly_revenue")))
+    return (rooms.select("room_code", "dorm_code", "capacity").join(by_room, "room_code", "left")
+            .select("room_code", "dorm_code", "capacity", F.inline(F.concat(moved, empty)))
+            .select("month", "room_code", "dorm_code", "capacity", "occupied_beds", "monthly_revenue"))
 
 
 def occupancy_measures(room_months: DataFrame, *keep: str) -> DataFrame:
@@ -189,14 +193,18 @@ def current_rooms(dim_room: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def build_fact_occupancy(dim_room: DataFrame, rooms: DataFrame, assignments: DataFrame,
-                         payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+                         payments: DataFrame, location: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(fact rows, overflowing rows): rates of 1000 or more do not fit the fact.
 
-    Only room-months with move-ins can overflow, so those rows need no grid.
+    Only room-months with move-ins can overflow, so those rows need no grid.  With a
+    ``location`` (a new folder) the move-ins that both results need are written there once.
     """
+    move_ins = monthly_move_ins(assignments, payments)
+    if location is not None:
+        move_ins = write_read(move_ins, location)
     current = current_rooms(dim_room, rooms)
-    measured = occupancy_measures(occupancy_room_months(current, assignments, payments))
-    moved_in = occupancy_measures(moved_in_room_months(current, assignments, payments))
+    measured = occupancy_measures(occupancy_room_months(current, assignments, move_ins))
+    moved_in = occupancy_measures(moved_in_room_months(current, move_ins))
     fits = C("occupancy_rate").isNull() | (C("occupancy_rate") < RATE_LIMIT)
     return _conform(measured.filter(fits), "fact_occupancy"), moved_in.filter(~fits)
 
@@ -319,7 +327,7 @@ def refresh_warehouse(operational: dict[str, DataFrame], as_of: dt.date, locatio
         list(pool.map(lambda name: write(name, dimensions[name]()), dimensions))
     dim_room, dim_feature = written["dim_room"], written["dim_feature"]
     fact, overflow = build_fact_occupancy(dim_room, ops["rooms"], ops["room_assignments"],
-                                          ops["payments"])
+                                          ops["payments"], f"{location}/_move_ins")
     facts = {
         "fact_occupancy": lambda: write("fact_occupancy", fact),
         "overflow": lambda: overflow.write.parquet(f"{location}/_quarantine/fact_occupancy"),
