@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lodgeflow.plans import fact_updates
 from lodgeflow.plans import warehouse as wh
-from lodgeflow.plans.operational import load_operational, with_parents
-from lodgeflow.plans.yearly import tables_as_of
+from lodgeflow.plans.operational import load_operational, table_specs, with_parents
+from lodgeflow.plans.yearly import tables_as_of, with_end
 from lodgeflow.sources.feeds import read_feeds
 
 d = dt.date
@@ -72,3 +72,23 @@ def test_fact_equals_a_full_rebuild(spark, scratch):
         rebuilt, overflow = wh.build_fact_occupancy(rooms, ops["rooms"], ops["room_assignments"], ops["payments"])
         kept = fact_updates.fact_as_of(log, day)
         assert rebuilt.exceptAll(kept).isEmpty() and kept.exceptAll(rebuilt).isEmpty() and not kept.isEmpty()
+
+
+def test_the_room_grid_is_never_shuffled(spark):
+    history = made_up_history(spark)
+    ops = tables_as_of(history, MAY)
+    move_ins = wh.monthly_move_ins(ops["room_assignments"], ops["payments"])
+    grid = wh.occupancy_room_months(ops["rooms"], ops["room_assignments"], move_ins)
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    # The expansion over the months comes last: no exchange or join lies above it.
+    assert "inline" in plan and not any(x in plan[:plan.index("inline")] for x in ("Exchange", "Join"))
+    months = {r.month for r in grid.select("month").distinct().collect()}
+    assert grid.count() == len(months) * ops["rooms"].count()
+
+
+def test_rows_with_their_end_need_no_shuffle_for_a_day(spark):
+    history = made_up_history(spark)
+    ended = {name: with_end(rows, table_specs()[name].code).localCheckpoint() for name, rows in history.items()}
+    for name, rows in tables_as_of(ended, MAY).items():
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, rows.collect())) == sorted(map(str, tables_as_of(history, MAY)[name].collect()))
