@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 SPACE, WORD, SINGLE, MARK = 0, 1, 2, 3
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -82,7 +82,7 @@ def classify(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Consecutive texts joined by line ends, about a million characters at a time.
+    """Consecutive texts joined by line ends, about 260,000 characters at a time.
 
     Yields the first text's index, the code points, and where each text starts
     (with the end last).  A longer text is a block of its own.
