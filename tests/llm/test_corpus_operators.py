@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -154,10 +155,7 @@ def test_common_words_is_the_longest_common_subsequence():
         assert passages.common_words(a, b) == table[-1, -1]
 
 
-def test_repeated_bytes_match_brute_force(spark):
-    shared = prose(9, 60)
-    texts = [prose(1, 40) + shared, shared[:150] + "é" + shared[150:], prose(2, 20), shared + shared, "ab" * 200, "short"]
-    frame = documents(spark, texts).filter("doc_id is not null")
+def kept_by_brute_force(frame):
     seen, want = set(), {}
     for row in sorted(frame.collect(), key=lambda r: r.doc_id):
         data = (row.text or "").encode()
@@ -167,11 +165,37 @@ def test_repeated_bytes_match_brute_force(spark):
                 gone[k:k + 100] = b"\1" * 100
             seen.add(data[k:k + 100])
         want[row.doc_id] = bytes(x for x, g in zip(data, gone, strict=True) if not g)
+    return want
+
+
+def test_repeated_bytes_match_brute_force(spark):
+    shared = prose(9, 60)
+    texts = [prose(1, 40) + shared, shared[:150] + "é" + shared[150:], prose(2, 20), shared + shared, "ab" * 200, "short"]
+    frame = documents(spark, texts).filter("doc_id is not null")
+    want = kept_by_brute_force(frame)
     found = repeated_bytes.without_repeated_bytes(frame).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == want
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
 
 
+def test_repeated_bytes_are_found_across_blocks_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "BLOCK_BYTES", 2000)
+    source, parts = random.Random(5), [prose(600 + k, 30) for k in range(12)]
+    texts = ["".join(p[source.randrange(40):] for p in source.choices(parts, k=3)) + prose(k, source.randint(0, 30)) for k in range(60)]
+    frame = documents(spark, texts).filter("doc_id is not null")
+    found = repeated_bytes.without_repeated_bytes(frame).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == kept_by_brute_force(frame)
+
+
+def test_repeated_bytes_send_less_than_the_texts():
+    texts = [prose(k, 2000).encode() for k in range(20)]
+    block = repeated_bytes.Block(pd.DataFrame({"doc_id": range(20), "crc": 0, "bytes": texts}))
+    names = np.unique(block.names(block.suffixes()[0], 4))
+    sent = repeated_bytes._sent(0, 4, names, None, np.zeros(0, dtype=bool))
+    size = sent[["keys", "values", "state"]].map(lambda x: len(x or b"")).to_numpy().sum()
+    assert len(names) > len(block.data) / 8 and size < 0.6 * len(block.data)
+
+
 def test_near_duplicates_form_classes(spark):
     base = prose(7, 300).split()
     copies = [" ".join([*base[:k], f"edit{k}", *base[k + 1:]]) for k in (20, 150, 280)]
