@@ -198,16 +198,14 @@ def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, locat
         return table, fresh, changes
 
     old = previous.select(spec.id_column, spec.code, F.struct(*spec.columns).alias("_old"))
-    joined = old.join(latest, spec.code, "full_outer")
-    joined = write_read(joined, f"{location}/_merge")
-    present = F.col("_first").isNotNull()   # the batch carries this code
-    chosen = F.when(present, F.col("_row")).otherwise(F.col("_old"))
-    existing = joined.filter(F.col(spec.id_column).isNotNull()).select(
-        spec.id_column, *[chosen[c].alias(c) for c in spec.columns])
+    # Rows that no delivery touches are only copied.  A small batch can be sent to them, so that they need no shuffle.
+    carried = F.col("_first").isNotNull()
+    chosen = F.when(carried, F.col("_row")).otherwise(F.col("_old"))
+    existing = old.join(latest, spec.code, "left").select(spec.id_column, *[chosen[c].alias(c) for c in spec.columns])
     start = last_id
     if start is None:
         start = previous.agg(F.coalesce(F.max(spec.id_column), F.lit(0)).cast("long")).first()[0]
-    fresh = joined.filter(F.col(spec.id_column).isNull()).select(
+    fresh = latest.join(previous.select(spec.code), spec.code, "left_anti").select(
         *values, F.col("_first").alias("_loaded_on"))
     numbered = assign_surrogate_keys(fresh, spec.id_column, ["_loaded_on", spec.code],
                                      start, f"{location}/_fresh")
@@ -216,8 +214,7 @@ def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, locat
 
     changed = null_safe_differs(
         [F.col("_old")[c] for c in spec.columns], [F.col("_row")[c] for c in spec.columns])
-    changes = joined.filter(present).select(
-        F.col(spec.code).alias("code"),
-        F.when(F.col(spec.id_column).isNull(), F.lit("inserted"))
-        .when(changed, F.lit("updated")).otherwise(F.lit("unchanged")).alias("change"))
+    changes = old.join(latest, spec.code).select(
+        F.col(spec.code).alias("code"), F.when(changed, F.lit("updated")).otherwise(F.lit("unchanged")).alias("change"))
+    changes = changes.unionByName(fresh.select(F.col(spec.code).alias("code"), F.lit("inserted").alias("change")))
     return table, fresh, changes

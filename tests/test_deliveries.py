@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -108,6 +109,21 @@ def test_loading_in_two_runs_gives_the_same_tables_and_ids(spark, scratch):
     assert all(after[k] == v for k, v in before.items())
 
 
+def test_a_small_delivery_writes_untouched_rows_only_once(spark, scratch):
+    # Made-up rows: of 50 codes the second delivery changes one, resends one and adds one.
+    parent, _ = _specs()
+    kind = "feed_date date, p_code string, label string"
+    first = apply_deliveries(parent, spark.createDataFrame([(DAYS[0], f"P{k}", "a") for k in range(50)], kind), {}, None, f"{scratch}/first")
+    later = spark.createDataFrame([(DAYS[1], "P1", "b"), (DAYS[1], "P2", "a"), (DAYS[1], "Q", "c")], kind)
+    second = apply_deliveries(parent, later, {}, first.table, f"{scratch}/second")
+    assert {r.code: r.change for r in second.changes.collect()} == {"P1": "updated", "P2": "unchanged", "Q": "inserted"}
+    labels = {r.p_code: r.label for r in second.table.collect()}
+    assert labels == {f"P{k}": "a" for k in range(50)} | {"P1": "b", "Q": "c"}
+    written = {f.parent for f in Path(f"{scratch}/second".removeprefix("file:")).rglob("*.parquet")}
+    rows = {folder.name: spark.read.parquet(str(folder)).count() for folder in written}
+    assert rows.pop("table") == 51 and rows and max(rows.values()) <= 3
+
+
 def test_latest_delivery_sets_nulls_and_unresolved_rows_are_reported(spark, scratch):
     # Made-up rows: C1 is replaced by a row whose parent arrives one delivery late.
     p = spark.createDataFrame([(DAYS[0], "P1", "a"), (DAYS[2], "P2", "b")],
