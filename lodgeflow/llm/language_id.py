@@ -79,26 +79,32 @@ def train(texts: list[str], labels: list[str], passes: int = 3) -> LanguageModel
     """Fit weights and temperature on texts in the given order."""
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
-    examples: list[tuple[np.ndarray, np.ndarray]] = []
+    # All texts' counts are held at once, so they stay small integers; weights are computed when a text is read.
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     seen = np.zeros(BUCKETS)
     for _, n, _, row, bucket, count in ngram_counts(texts):
         seen += np.bincount(bucket, minlength=BUCKETS)
         cuts = np.searchsorted(row, np.arange(n + 1))
-        examples += [(bucket[a:b], np.log1p(count[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        bucket, count = bucket.astype(np.uint16), count.astype(np.uint32)
+        held += [(bucket[a:b], count[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     rarity = np.log((1 + len(texts)) / (1 + seen)) + 1
-    examples = [(i, unit_rows(np.zeros(len(i), dtype=int), v * rarity[i], 1)) for i, v in examples]
+
+    def example(k: int) -> tuple[np.ndarray, np.ndarray]:
+        index = held[k][0].astype(np.int64)
+        return index, unit_rows(np.zeros(len(index), dtype=int), np.log1p(held[k][1].astype(np.int64)) * rarity[index], 1)
+
     model = FtrlModel(BUCKETS, len(languages))
     goal = np.eye(len(languages))
     fitted = np.arange(len(texts)) % 5 != 4
     for _ in range(passes):
         for k in np.flatnonzero(fitted):
-            index, values = examples[k]
+            index, values = example(k)
             model.learn(index, values, lambda raw, y=goal[target[k]]: softmax(raw) - y)
     weights = model.weights()
     rest = np.flatnonzero(~fitted)
     temperature = 1.0
     if len(rest):
-        raw = np.stack([examples[k][1] @ weights[examples[k][0]] for k in rest])
+        raw = np.stack([values @ weights[index] for index, values in map(example, rest)])
         choices = np.geomspace(0.05, 5.0, 60)
         losses = [-np.log(softmax(raw / t)[np.arange(len(rest)), target[rest]] + 1e-9).mean() for t in choices]
         temperature = float(choices[int(np.argmin(losses))])

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -40,6 +41,17 @@ def test_languages_are_told_apart_and_odd_rows_are_unknown(spark):
     assert {r.lang_pred for r in language_id.identify_languages(fresh, nothing).collect()} == {"und"}
 
 
+def test_language_training_holds_few_bytes_for_each_ngram():
+    texts = [prose(k, 400, "abcdefghijklmnopqrstuvwxyz") for k in range(1000)]
+    grams = sum(len(row) for _, _, _, row, _, _ in language_id.ngram_counts(texts))
+    tracemalloc.start()
+    language_id.train(texts, ["one", "two"] * 500, passes=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Counting a few texts at a time takes about 40 MB whatever their number.
+    assert peak < 10 * grams + 40e6
+
+
 def test_quality_scores_separate_held_out_texts():
     good = [prose(k, 60) for k in range(200)]
     bad = [" ".join(w.upper() + "!!" for w in prose(1000 + k, 60).split()) for k in range(200)]
