@@ -7,16 +7,18 @@ documents share costs one match per occurrence, never one per pair.
 
 The parts of a passage may each occur earlier in other documents, and seeds then lead
 there.  Runs of 31 words, of which every unedited passage holds one, are therefore seeds
-too, with first occurrences of their own.  A passage can still be missed if all its long
-runs occur earlier in documents that share less than 50 words of it, or if edits leave
-no long run and its parts occur earlier elsewhere.
+too, with first occurrences of their own.  What repeats but lies in no passage yet is
+matched once more, by seeds that span the parts: all runs of 50 words around a repeated
+run of 31, so that every unedited passage is found, and pairs of near seeds that first
+occurred in different documents, for passages with edits where their parts meet.
 
 For each pair of documents, matches on one diagonal merge into segments.  Segments
 in the same order in both documents are chained, at a cost for the words between
 them; a Fenwick tree finds each segment's best predecessor.  Chains are then
 aligned word by word: their gaps are compared and their ends extended, past edits
 too while enough words agree.  Passages of 50 words and more with a similarity of
-0.8 remain.
+0.8 remain.  Where a document repeats itself, each of its words is reported once for
+the same other document, not once for every place there that it equals.
 
 Odd rows: null and empty texts share nothing.  Rows with the same doc_id are
 documents of their own, and passages within one document do not count.
@@ -48,6 +50,7 @@ LONGEST_GAP = 30
 MOST_EDITS_AHEAD = 6
 # A seed's place is its document's number and word position in one integer.
 PLACE_BITS = 24
+_WINDOWS_AT_ONCE = 4096
 _PASSAGE = "first_word int, words int, other_first_word int, other_words int, similarity double"
 
 
@@ -163,9 +166,11 @@ def best_chains(segments: np.ndarray) -> list[np.ndarray]:
     return chains
 
 
-def chained(matches: DataFrame) -> DataFrame:
-    """Chains between pairs of documents, from matches (number, other, at, other_at, words)."""
-    fewest = SHORTEST - 2 * (SEED_WORDS + SEED_WINDOW)
+def chained(matches: DataFrame, fewest: int) -> DataFrame:
+    """The chains of each pair of documents, from matches (number, other, at, other_at, words).
+
+    Chains of less than ``fewest`` words are left out.
+    """
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.zeros((0, 5), dtype=np.int64)
@@ -185,10 +190,11 @@ def chained(matches: DataFrame) -> DataFrame:
             for a, b in zip(groups, np.append(groups[1:], len(first)), strict=True):
                 if segments[b - 1, 0] + segments[b - 1, 2] - segments[a, 0] < fewest:
                     continue
-                for found in [segments[a:b]] if b - a == 1 else best_chains(segments[a:b]):
-                    if found[-1, 0] + found[-1, 2] - found[0, 0] >= fewest:
-                        out.append((number[first[a]], other[first[a]], found.ravel().tolist()))
-            return pd.DataFrame(out, columns=["number", "other", "segments"])
+                chains = [found.ravel().tolist() for found in ([segments[a:b]] if b - a == 1 else best_chains(segments[a:b]))
+                          if found[-1, 0] + found[-1, 2] - found[0, 0] >= fewest]
+                if chains:
+                    out.append((number[first[a]], other[first[a]], chains))
+            return pd.DataFrame(out, columns=["number", "other", "chains"])
 
         for batch in batches:
             held = np.concatenate([held, batch.to_numpy(dtype=np.int64)])
@@ -201,7 +207,7 @@ def chained(matches: DataFrame) -> DataFrame:
 
     ordered = matches.select("number", "other", "at", "other_at", "words").repartition("number", "other") \
         .sortWithinPartitions("number", "other", "at", "other_at")
-    return ordered.mapInPandas(chain, "number long, other long, segments array<int>")
+    return ordered.mapInPandas(chain, "number long, other long, chains array<array<int>>")
 
 
 def common_words(left: np.ndarray, right: np.ndarray) -> int:
@@ -273,37 +279,134 @@ def align(codes: bytes, other_codes: bytes, segments: np.ndarray) -> tuple[int,
     return start, words, other, other_words, (same + agree) / max(words, other_words)
 
 
-def shared_passages(documents: DataFrame) -> DataFrame:
-    """One row per passage that a document shares with an earlier one.
+def pair_passages(codes: bytes, other_codes: bytes, chains: list[np.ndarray]) -> list[tuple[int, int, int, int, float]]:
+    """The passages of two documents, longest chains first; chains within a passage already found add nothing."""
+    out: list[tuple[int, int, int, int, float]] = []
+    for segments in sorted(chains, key=lambda c: int(c[0]) - int(c[-3]) - int(c[-1])):
+        start, end = segments[0], segments[-3] + segments[-1]
+        if any(p[0] <= start and end <= p[0] + p[1] for p in out):
+            continue
+        found = align(codes, other_codes, segments)
+        if found[1] >= SHORTEST and found[4] >= SIMILARITY:
+            out.append(found)
+    return out
 
-    Columns: doc_id, first_word, words, other_doc_id, other_first_word,
-    other_words, similarity.
+
+def spanning_seeds(codes: np.ndarray, end: np.ndarray, at: np.ndarray, first: np.ndarray,
+                   long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of seeds that span the repeated parts of documents.
+
+    The documents lie one after another in ``codes``, at least 50 words apart, and ``end``
+    says for each word where its document ends.  ``at`` and ``first`` are the places of
+    repeated seeds, here and where they first occurred.  Hashes of runs of 50 words are odd,
+    others even.
     """
-    coded = word_codes(documents)
-    first = (seeds(coded).groupBy("seed").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    starts = np.unique((at[long][:, None] - np.arange(LONG_SEED_WINDOW)).ravel())
+    starts = starts[starts >= 0]
+    starts = starts[starts + SHORTEST <= end[starts]]
+    factors = tokens.mix(np.arange(1, SHORTEST + 1)) | np.uint64(1)
+    hashes = [np.zeros(0, dtype=np.uint64)]
+    for k in range(0, len(starts), _WINDOWS_AT_ONCE):
+        runs = codes[starts[k:k + _WINDOWS_AT_ONCE, None] + np.arange(SHORTEST)].astype(np.uint64)
+        hashes.append(tokens.mix(((runs + np.uint64(1)) * factors).sum(axis=1, dtype=np.uint64)) | np.uint64(1))
+    order = np.argsort(at[~long], kind="stable")
+    at, first = at[~long][order], first[~long][order]
+    places = [starts]
+    # Which seeds lie next to an edit depends on it, so all those near each other are paired.
+    for step in range(1, SHORTEST):
+        near = at[step:] - at[:-step] < SHORTEST
+        if not near.any():
+            break
+        left = np.flatnonzero(near & (first[step:] >> PLACE_BITS != first[:-step] >> PLACE_BITS))
+        pair = tokens.mix(tokens.mix(first[left]) * np.uint64(31) + first[left + step].astype(np.uint64))
+        # Both seeds of a pair are matched, as edits can change their distance.
+        hashes += [pair & ~np.uint64(1), tokens.mix(pair) & ~np.uint64(1)]
+        places += [at[left], at[left + step]]
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def _outside(met: DataFrame, passages: DataFrame) -> DataFrame:
+    """Matched seeds that lie in no passage; long ones with all runs of 50 words around them."""
+    covered = passages.groupBy("number").agg(F.collect_list(F.struct(
+        "first_word", (F.col("first_word") + F.col("words")).alias("end"))).alias("covered"))
+    at = F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    around = F.when(F.col("words") == LONG_SEED_WORDS, LONG_SEED_WINDOW - 1).otherwise(0)
+    inside = F.exists("covered", lambda c: (c["first_word"] <= F.greatest(at - around, F.lit(0)))
+                      & (c["end"] >= at + F.col("words") + around))
+    return (met.withColumn("number", F.shiftright("place", PLACE_BITS)).join(covered, "number", "left")
+            .filter(~F.coalesce(inside, F.lit(False))).select("place", "first", "words"))
+
+
+def _seeds_across_parts(coded: DataFrame, met: DataFrame, passages: DataFrame) -> DataFrame:
+    """Seeds (hash and place) that span repeated parts, if these lie outside the passages of some document."""
+    apart = np.zeros(SHORTEST, dtype="<u2")
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for k in range(0, len(batch), 500):
+                few = batch[k:k + 500]
+                words = [np.append(np.frombuffer(c, dtype="<u2"), apart) for c in few["codes"]]
+                sizes = np.array([len(w) for w in words])
+                begins = np.cumsum(sizes) - sizes
+                place, first, long = (np.concatenate(few[name].tolist()) for name in ("place", "first", "long"))
+                at = (place & ((1 << PLACE_BITS) - 1)) + np.repeat(begins, [len(x) for x in few["place"]])
+                hashes, at = spanning_seeds(np.concatenate(words), np.repeat(begins + sizes - SHORTEST, sizes), at, first,
+                                            long.astype(bool))
+                text = np.searchsorted(begins, at, side="right") - 1
+                place = (few["number"].to_numpy()[text] << PLACE_BITS) + at - begins[text]
+                yield pd.DataFrame({"seed": hashes.astype(np.int64), "place": place})
+
+    wanted = _outside(met.filter("place <> first"), passages).select("first", "words").distinct()
+    repeated = (met.join(wanted, ["first", "words"], "left_semi").groupBy(F.shiftright("place", PLACE_BITS).alias("number"))
+                .agg(F.collect_list(F.struct("place", "first", (F.col("words") == LONG_SEED_WORDS).alias("long"))).alias("met")))
+    return (coded.join(repeated, "number").select("number", "codes", "met.place", "met.first", "met.long")
+            .mapInPandas(find, "seed long, place long"))
+
+
+def _matched(found: DataFrame, again: DataFrame, long_words: int) -> DataFrame:
+    """Each seed's place with the seed's first place, for seeds of several documents; ``again`` equals ``found``."""
+    first = (found.groupBy("seed").agg(F.min("place").alias("first"), F.max("place").alias("last"))
              .filter(F.shiftright("first", PLACE_BITS) != F.shiftright("last", PLACE_BITS)).select("seed", "first"))
     # Read from files, this side has its own shuffle, and Spark can split a very common seed.
     first = written(first, "passage-seeds")
+    words = F.when(F.col("seed").bitwiseAND(F.lit(1)) == 1, long_words).otherwise(SEED_WORDS)
+    return again.join(first, "seed").select("place", "first", words.alias("words"))
+
+
+def _aligned(met: DataFrame, coded: DataFrame, fewest: int) -> DataFrame:
+    """Passages between the documents of matched seeds."""
     position = F.lit((1 << PLACE_BITS) - 1)
-    matches = (seeds(coded).join(first, "seed")
-               .select(F.shiftright("place", PLACE_BITS).alias("number"), F.shiftright("first", PLACE_BITS).alias("other"),
-                       F.col("place").bitwiseAND(position).alias("at"), F.col("first").bitwiseAND(position).alias("other_at"),
-                       F.when(F.col("seed").bitwiseAND(F.lit(1)) == 1, LONG_SEED_WORDS).otherwise(SEED_WORDS).alias("words"))
-               .filter("number <> other"))
+    matches = met.select(F.shiftright("place", PLACE_BITS).alias("number"), F.shiftright("first", PLACE_BITS).alias("other"),
+                         F.col("place").bitwiseAND(position).alias("at"), F.col("first").bitwiseAND(position).alias("other_at"),
+                         "words").filter("number <> other")
 
-    @F.pandas_udf(_PASSAGE)
-    def aligned(codes: pd.Series, other_codes: pd.Series, segments: pd.Series) -> pd.DataFrame:
-        rows = [align(*x) for x in zip(codes, other_codes, segments, strict=True)]
-        return pd.DataFrame(rows, columns=[x.split()[0] for x in _PASSAGE.split(", ")])
+    @F.pandas_udf(f"array<struct<{_PASSAGE.replace(' ', ':').replace(',:', ',')}>>")
+    def aligned(codes: pd.Series, other_codes: pd.Series, chains: pd.Series) -> pd.Series:
+        names = [x.split()[0] for x in _PASSAGE.split(", ")]
+        return pd.Series([[dict(zip(names, found, strict=True)) for found in pair_passages(*x)]
+                          for x in zip(codes, other_codes, chains, strict=True)], dtype=object)
 
     other = coded.select(F.col("number").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("codes").alias("other_codes"))
-    return (chained(matches).join(coded, "number").join(other, "other")
-            .withColumn("passage", aligned("codes", "other_codes", "segments"))
-            .filter((F.col("passage.words") >= SHORTEST) & (F.col("passage.similarity") >= SIMILARITY))
-            .select("doc_id", "passage.first_word", "passage.words", "other_doc_id", "passage.other_first_word",
+    return (chained(matches, fewest).join(coded, "number").join(other, "other")
+            .select("number", "doc_id", "other_doc_id", F.explode(aligned("codes", "other_codes", "chains")).alias("passage"))
+            .select("number", "doc_id", "passage.first_word", "passage.words", "other_doc_id", "passage.other_first_word",
                     "passage.other_words", "passage.similarity"))
 
 
+def shared_passages(documents: DataFrame) -> DataFrame:
+    """One row per passage that a document shares with an earlier one.
+
+    Columns: doc_id, first_word, words, other_doc_id, other_first_word,
+    other_words, similarity.
+    """
+    coded = word_codes(documents)
+    met = written(_matched(seeds(coded), seeds(coded), LONG_SEED_WORDS), "passage-matches")
+    passages = written(_aligned(met, coded, SHORTEST - 2 * (SEED_WORDS + SEED_WINDOW)), "passages")
+    spanning = written(_seeds_across_parts(coded, met, passages), "passage-spans")
+    more = _aligned(_outside(_matched(spanning, spanning, SHORTEST), passages), coded, SEED_WORDS)
+    return passages.unionByName(more).drop("number")
+
+
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages that documents share."""
     return shared_passages(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

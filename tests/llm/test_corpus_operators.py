@@ -144,6 +144,32 @@ def test_passages_whose_parts_occur_earlier_elsewhere_are_found(spark):
     assert found.keys() == wanted and all(r.words >= 60 and r.similarity > 0.95 for r in found.values())
 
 
+def test_passages_are_found_whose_long_runs_all_occur_earlier_elsewhere(spark):
+    """Every run of 45 words, or each half around an edit, has an earlier document of its own."""
+    texts, later = [], []
+    for k in range(6):
+        passage = prose(6000 + k, 50, "abcdefghijklmnopqrstuvwxyz").split()
+        texts += [f"{prose(6100 + 10 * k + j, 40)} {' '.join(passage[j:j + 45])} {prose(6200 + 10 * k + j, 40)}" for j in range(6)]
+        later.append([" ".join(passage)] * 2)
+        halves = [prose(6300 + 2 * k + j, 29, "abcdefghijklmnopqrstuvwxyz") for j in range(2)]
+        texts += [f"{prose(6400 + 2 * k + j, 40)} {half} {prose(6500 + 2 * k + j, 40)}" for j, half in enumerate(halves)]
+        later.append([f"{halves[0]} {word} {halves[1]}" for word in ("changed", "altered")])
+    first = len(texts)
+    for k, pair in enumerate(later):
+        texts += [f"{prose(6600 + 2 * k + j, 40)} {passage} {prose(6700 + 2 * k + j, 40)}" for j, passage in enumerate(pair)]
+    frame = documents(spark, texts).filter("doc_id is not null").coalesce(1)
+    found = {(r.doc_id, r.other_doc_id) for r in passages.shared_passages(frame).collect()}
+    assert {(first + 2 * k + 1, first + 2 * k) for k in range(len(later))} <= found
+
+
+def test_documents_that_repeat_a_line_share_one_passage(spark):
+    line = "the same few words again and"
+    frame = documents(spark, [f"{prose(k, 20)} {' '.join([line] * 60)} {prose(90 + k, 20)}" for k in range(4)])
+    found = passages.shared_passages(frame.filter("doc_id is not null")).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3]
+    assert all(r.words >= 360 for r in found)
+
+
 def test_short_passages_with_edits_near_their_ends_are_found(spark):
     texts = []
     for k in range(20):
