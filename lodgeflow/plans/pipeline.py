@@ -59,13 +59,16 @@ class Pipeline:
                 latest = value
         return latest
 
-    def warehouse(self, as_of: dt.date | None = None) -> wh.Warehouse:
+    def warehouse(self, as_of: dt.date | None = None, *names: str) -> wh.Warehouse:
+        """The named warehouse tables with the dimensions they need, or all eight; each is built once."""
         as_of = as_of or self.last_delivery()
-        ops = self.operational()
+        wanted, sources = wh.with_sources(*(names or schemas.WAREHOUSE_ORDER))
+        ops = self.operational(*sources)
         with self._lock:
-            if as_of not in self._warehouses:
+            done = self._warehouses.get(as_of)
+            if done is None or not wanted <= done.tables.keys():
                 self._warehouses[as_of] = wh.refresh_warehouse(
-                    ops.tables, as_of, self._new_folder(f"warehouse-{as_of.isoformat()}"))
+                    ops.tables, as_of, self._new_folder(f"warehouse-{as_of.isoformat()}"), wanted=wanted, done=done)
             return self._warehouses[as_of]
 
     def room_replay(self) -> DataFrame:

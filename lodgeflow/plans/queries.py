@@ -61,15 +61,15 @@ def unresolved_event_rows(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline_for(spark, folder).operational().unresolved
 
 
-def _warehouse(spark: SparkSession, folder: str) -> wh.Warehouse:
-    return pipeline_for(spark, folder).warehouse(WAREHOUSE_AS_OF)
+def _warehouse(spark: SparkSession, folder: str, *names: str) -> wh.Warehouse:
+    return pipeline_for(spark, folder).warehouse(WAREHOUSE_AS_OF, *names)
 
 
 def _wh_table(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return _warehouse(spark, folder)[name]
+        return _warehouse(spark, folder, name)[name]
     run.__name__ = f"build_{name}"
-    run.__doc__ = f"The warehouse {name} table after a full refresh."
+    run.__doc__ = f"The warehouse {name} table after a refresh of it and of what it is built from."
     return run
 
 

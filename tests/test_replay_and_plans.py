@@ -60,6 +60,20 @@ def test_a_table_loads_with_its_parents_alone(spark, scratch):
     assert "maintenance_requests" not in payments.tables and not payments.table("payments").isEmpty()
 
 
+def test_a_warehouse_table_is_built_from_its_sources_alone(spark, small, scratch):
+    pipeline = Pipeline(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), scratch)
+    events = pipeline.feeds.pop("housing_events")
+    day = small.last_delivery()
+    part = pipeline.warehouse(day, "bridge_room_feature")
+    assert set(part.tables) == {"dim_room", "dim_feature", "bridge_room_feature"} and part.overflow is None
+    pipeline.feeds["housing_events"] = events
+    whole, expected = pipeline.warehouse(day), small.warehouse(day)
+    assert whole["dim_room"].inputFiles() == part["dim_room"].inputFiles()
+    for name, table in expected.tables.items():
+        assert sorted(table.collect(), key=str) == sorted(whole[name].collect(), key=str), name
+    assert sorted(whole.overflow.collect(), key=str) == sorted(expected.overflow.collect(), key=str)
+
+
 def test_students_are_loaded_once_each(spark, small):
     ops = small.operational()
     loaded = ops.table("students").count()
