@@ -130,7 +130,7 @@ def maintenance_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def room_features(spark: SparkSession, folder: str) -> DataFrame:
-    w = _warehouse(spark, folder)
+    w = _warehouse(spark, folder, "bridge_room_feature")
     return reports.room_features(w["dim_room"], w["bridge_room_feature"], w["dim_feature"])
 
 
