@@ -316,7 +316,7 @@ def refresh_warehouse(operational: dict[str, DataFrame], as_of: dt.date, locatio
     the operational tables that these need.  Those ``done`` by an earlier call for
     the same tables and date are taken over.
     """
-    spark = operational["rooms"].sparkSession
+    spark = next(iter(operational.values())).sparkSession
     prev = previous or {t: empty_table(spark, t) for t in schemas.WAREHOUSE_ORDER}
     ops = operational
     written: dict[str, DataFrame] = dict(done.tables) if done else {}
