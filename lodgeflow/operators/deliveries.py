@@ -33,6 +33,8 @@ from lodgeflow.operators.keys import assign_surrogate_keys
 
 # Codes already present in a previous state count as loaded before any delivery.
 ALWAYS_LOADED = dt.date(1900, 1, 1)
+# Rejected rows of one code (often a null one) are spread over this many groups.
+REJECTED_GROUPS = 1000
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class LoadOutcome:
     unresolved: DataFrame   # table_name, feed_date, code, missing_column
     changes: DataFrame      # code, change ('inserted' | 'updated' | 'unchanged')
     code: str
-    incremental: bool
+    known: DataFrame | None = None     # code of every row that the table had before
     history: DataFrame | None = None   # feed_date and columns of every kept batch row
     batches: DataFrame | None = None   # feed_date, columns, _times, _conflict and _last of every distinct valid row
 
@@ -84,11 +86,9 @@ class LoadOutcome:
         """(code, loaded_on): from which delivery on each code resolves for children."""
         fresh = self.fresh.select(F.col(self.code).alias("code"),
                                   F.col("_loaded_on").alias("loaded_on"))
-        if not self.incremental:
+        if self.known is None:
             return fresh
-        old = self.table.join(self.fresh.select(self.code), self.code, "left_anti").select(
-            F.col(self.code).alias("code"), F.lit(ALWAYS_LOADED).alias("loaded_on"))
-        return old.unionByName(fresh)
+        return self.known.select(F.col(self.code).alias("code"), F.lit(ALWAYS_LOADED).alias("loaded_on")).unionByName(fresh)
 
 
 def not_null(*columns: str) -> list[Rule]:
@@ -110,7 +110,7 @@ def apply_deliveries(spec: TableLoad, candidates: DataFrame,
 
     ``parents`` maps each parent table name to its (code, loaded_on) frame.
     ``previous`` is the table before these deliveries (id and columns), or
-    None for an empty table.  The new table is written to ``location`` with
+    None for an empty table.  The new table is written below ``location`` with
     its side outputs under ``location/_*``; ``location`` must be new.
     ``previous`` may be the part of a table that holds all codes of these
     deliveries; ``last_id`` is then the highest id in the whole table.
@@ -133,47 +133,42 @@ def apply_deliveries(spec: TableLoad, candidates: DataFrame,
                               for r in spec.rules])
     else:
         broken = F.lit(None).cast("string")
-    # Every later step reads these annotated rows from files, each only the columns it needs.
-    rows = write_read(rows.select("feed_date", *spec.columns, "_missing", F.when(F.col("_missing").isNull(), broken).alias("_rule")),
-                      f"{location}/_judged")
-    bad = F.col("_missing").isNotNull() | F.col("_rule").isNotNull()
-
-    # 2. Rows without a parent, and rule breakers with the first broken rule.
-    rejected = rows.filter(bad).select(
-        F.lit(spec.table).alias("table_name"), "feed_date", code.alias("code"),
-        F.when(F.col("_missing").isNull(), "rule").otherwise("unresolved").alias("reason"),
-        F.col("_rule").alias("rule"), F.col("_missing").alias("missing_column"))
+    rows = rows.withColumn("_rule", F.when(F.col("_missing").isNull(), broken))
+    good = F.col("_missing").isNull() & F.col("_rule").isNull()
 
+    # 2. Rows without a parent, and rule breakers with the first broken rule, take no part in what follows.
     # 3. Identical rows count once; two different rows of a code in one delivery are a conflict.
     # 4. Latest kept delivery wins; the first kept delivery makes the code visible.
     #    All of this looks at one code at a time, so the rows move once.
-    good = rows.filter(~bad).select("feed_date", *spec.columns)
+    group = F.when(good, 0).otherwise(F.pmod(F.hash("feed_date", *spec.columns), F.lit(REJECTED_GROUPS)) + 1)
+    rows = rows.select("feed_date", *spec.columns, "_missing", "_rule", group.alias("_group"))
     if not spec.few_codes:
-        good = good.repartition(spec.code)
-    counted = good.groupBy("feed_date", *spec.columns).agg(F.count(F.lit(1)).alias("_times"))
-    in_batch, by_code = Window.partitionBy(spec.code, "feed_date"), Window.partitionBy(spec.code)
-    kept_on = F.when(~F.col("_conflict"), F.col("feed_date"))
-    batches = write_read(
-        counted.withColumn("_conflict", F.count(F.lit(1)).over(in_batch) > 1)
+        rows = rows.repartition(spec.code, "_group")
+    counted = rows.groupBy("feed_date", *spec.columns, "_missing", "_rule", "_group").agg(F.count(F.lit(1)).alias("_times"))
+    in_batch, by_code = Window.partitionBy(spec.code, "_group", "feed_date"), Window.partitionBy(spec.code, "_group")
+    kept_on = F.when(good & ~F.col("_conflict"), F.col("feed_date"))
+    judged = write_read(
+        counted.withColumn("_conflict", good & (F.count(F.lit(1)).over(in_batch) > 1))
         .withColumns({"_first": F.min(kept_on).over(by_code), "_latest": F.max(kept_on).over(by_code)})
-        .withColumn("_last", F.coalesce(kept_on == F.col("_latest"), F.lit(False))).drop("_latest"),
+        .withColumn("_last", F.coalesce(kept_on == F.col("_latest"), F.lit(False))).drop("_latest", "_group"),
         f"{location}/_batches")
-    conflicts = batches.filter("_conflict").select(
-        F.lit(spec.table).alias("table_name"), "feed_date", code.alias("code"),
-        F.lit("conflict").alias("reason"), F.lit("conflict").alias("rule"), F.lit(None).cast("string").alias("missing_column"),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop("col")
+    batches = judged.filter(good).drop("_missing", "_rule")
     latest = batches.filter("_last").select(spec.code, F.struct(*spec.columns).alias("_row"), "_first")
-
     history = batches.filter("not _conflict").select("feed_date", *spec.columns) if spec.keep_history else None
-    # Quarantined and unresolved rows are one side output, written in one pass.
-    rejected = write_read(rejected.unionByName(conflicts), f"{location}/_rejected")
+
+    # Quarantined and unresolved rows are one side output.
+    reason = F.when(F.col("_missing").isNotNull(), "unresolved").when(F.col("_conflict"), "conflict").otherwise("rule")
+    rejected = write_read(judged.filter(~good | F.col("_conflict")).select(
+        F.lit(spec.table).alias("table_name"), "feed_date", code.alias("code"), reason.alias("reason"),
+        F.when(F.col("_conflict"), "conflict").otherwise(F.col("_rule")).alias("rule"), F.col("_missing").alias("missing_column"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop("col"), f"{location}/_rejected")
     table, fresh, changes = _merge(spec, latest, previous, location, last_id)
     return LoadOutcome(
         table=table, fresh=fresh,
         quarantine=rejected.filter(F.col("reason") != "unresolved").drop("missing_column"),
         unresolved=rejected.filter(F.col("reason") == "unresolved").select(
             "table_name", "feed_date", "code", "missing_column"),
-        changes=changes, code=spec.code, incremental=previous is not None,
+        changes=changes, code=spec.code, known=None if previous is None else previous.select(spec.code),
         history=history, batches=batches)
 
 
@@ -192,7 +187,8 @@ def _merge(spec: TableLoad, latest: DataFrame, previous: DataFrame | None, locat
         fresh = latest.select(*values, F.col("_first").alias("_loaded_on"))
         numbered = assign_surrogate_keys(fresh, spec.id_column, ["_loaded_on", spec.code],
                                          0, f"{location}/_fresh")
-        table = write_read(numbered.select(*columns), f"{location}/table")
+        # All rows are new, so the numbered ones are the table already.
+        table = numbered.select(*columns)
         fresh = numbered.select(spec.code, "_loaded_on")
         changes = fresh.select(F.col(spec.code).alias("code"), F.lit("inserted").alias("change"))
         return table, fresh, changes

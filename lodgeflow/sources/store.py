@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
+from lodgeflow.operators.deliveries import write_read
 from lodgeflow.plans.operational import load_operational, select_deliveries
 
 COMMIT_SCHEMA = "version long, location string, first_delivery date, last_delivery date"
@@ -123,7 +124,11 @@ class OperationalStore:
             return latest
         location = self.begin()
         previous = self.tables(latest) if latest else None
-        load_operational(pending, location, previous)
+        loaded = load_operational(pending, location, previous)
+        if previous is None:
+            # Later runs read each table from a folder of its own.
+            for name, table in loaded.tables.items():
+                write_read(table, f"{location}/{name}/table")
         self.commit(location, dates[0], dates[-1])
         return self.latest()
 

@@ -124,6 +124,17 @@ def test_a_small_delivery_writes_untouched_rows_only_once(spark, scratch):
     assert rows.pop("table") == 51 and rows and max(rows.values()) <= 3
 
 
+def test_a_first_load_stores_each_row_twice_at_most(spark, scratch):
+    # Made-up rows: 50 codes, and three equal rows without a code, which are set aside.
+    parent, _ = _specs()
+    rows = [(DAYS[0], f"P{k}", "a") for k in range(50)] + [(DAYS[0], None, "a")] * 3
+    first = apply_deliveries(parent, spark.createDataFrame(rows, "feed_date date, p_code string, label string"), {}, None, scratch)
+    assert [(r.code, r.rule) for r in first.quarantine.collect()] == [(None, "not_null:p_code")] * 3
+    assert first.table.count() == first.loaded().count() == 50
+    files = Path(scratch.removeprefix("file:")).rglob("*.parquet")
+    assert spark.read.schema("p_code string").parquet(*map(str, files)).filter("p_code is not null").count() <= 2 * 50
+
+
 def test_latest_delivery_sets_nulls_and_unresolved_rows_are_reported(spark, scratch):
     # Made-up rows: C1 is replaced by a row whose parent arrives one delivery late.
     p = spark.createDataFrame([(DAYS[0], "P1", "a"), (DAYS[2], "P2", "b")],
